@@ -34,7 +34,7 @@ def rank_state_lines(ranks: DataFrame, kept: DataFrame) -> DataFrame:
 def write_rank_state(ranks: DataFrame, kept: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write every ranked node as a state line under ``path``; returns (node, rank, neighbors)."""
     rows = rank_state_lines(ranks, kept)
-    rows.select(F.col("line").alias("value")).write.mode(mode).text(path)
+    rows.select(F.col("line").alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
     return rows.select("node", "rank", "neighbors")
 
 
@@ -85,7 +85,7 @@ def _degree_value() -> F.Column:
 
 def write_count_report(n_nodes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the node count as one line."""
-    n_nodes.select(F.col("n_nodes").cast("string").alias("value")).coalesce(1).write.mode(mode).text(path)
+    n_nodes.select(F.col("n_nodes").cast("string").alias("value")).coalesce(1).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_degree_report(degrees: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -94,7 +94,7 @@ def write_degree_report(degrees: DataFrame, path: str, mode: str = "errorifexist
     text = rows.where(F.col("report") == "degrees").select(
         "line_no", F.concat_ws("\t", "label", _degree_value()).alias("value")
     )
-    text.coalesce(1).sortWithinPartitions("line_no").select("value").write.mode(mode).text(path)
+    text.coalesce(1).sortWithinPartitions("line_no").select("value").write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_top_report(top: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -102,7 +102,7 @@ def write_top_report(top: DataFrame, path: str, mode: str = "errorifexists") ->
     text = top.select(
         "rank", "node", F.concat_ws("\t", "node", F.col("rank").cast("string")).alias("value")
     )
-    text.coalesce(1).sortWithinPartitions(F.desc("rank"), F.asc("node")).select("value").write.mode(mode).text(path)
+    text.coalesce(1).sortWithinPartitions(F.desc("rank"), F.asc("node")).select("value").write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def write_reports(
@@ -121,4 +121,4 @@ def write_reports(
 
 def write_lines(lines: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row from ``column``."""
-    lines.select(F.col(column).alias("value")).write.mode(mode).text(path)
+    lines.select(F.col(column).alias("value")).write.mode(mode).option("lineSep", "\n").text(path)

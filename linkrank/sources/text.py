@@ -33,17 +33,26 @@ def parse_rank_state(lines: DataFrame, value: str = "value", keep: tuple[str, ..
     return lines.select(
         *keep,
         node_of(tokens).alias("node"),
-        rank_text_to_double(tokens.getItem(1)).alias("rank"),
+        rank_text_to_double(F.try_element_at(tokens, F.lit(2))).alias("rank"),
         neighbors_of(tokens, skip=2).alias("neighbors"),
         F.size(tokens).alias("n_tokens"),
     )
 
 
+# Lines end at a line feed only: a carriage return is part of the id it touches.
+LINE_SEPARATOR = "\n"
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text lines (column ``value``) of a file, a folder or a glob."""
+    return spark.read.option("lineSep", LINE_SEPARATOR).text(path)
+
+
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """Scan adjacency text files (a file, a folder or a glob) into node and neighbors rows."""
-    return parse_adjacency(spark.read.text(path))
+    return parse_adjacency(read_lines(spark, path))
 
 
 def read_rank_state(spark: SparkSession, path: str) -> DataFrame:
     """Scan rank-state text files into node, rank and neighbors rows."""
-    return parse_rank_state(spark.read.text(path)).drop("n_tokens")
+    return parse_rank_state(read_lines(spark, path)).drop("n_tokens")

@@ -18,13 +18,17 @@ from linkrank.plans import ranking
 from linkrank.plans.tables_merge import EDGE_COLUMNS, merge_edges
 from linkrank.sources import tables
 from linkrank.sources.text import parse_adjacency
-from linkrank.sources.workspace import Workspace, path_exists
+from linkrank.sources.workspace import Workspace, is_directory, path_exists
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` as a file stream: its folder, or its single file within ``data_dir``."""
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = tables.load_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(path)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _run(query_builder, checkpoint: str) -> None:
