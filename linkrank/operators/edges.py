@@ -81,15 +81,14 @@ def edge_table_summary(edges: DataFrame, catalog: DataFrame) -> DataFrame:
         F.max("d").cast("long").alias("max_degree"),
         F.min("d").cast("long").alias("min_degree"),
     )
-    dropped = quarantined_edges(edges).agg(F.count(F.lit(1)).cast("long").alias("dropped_rows"))
-    # Both sides are single-row aggregates.
-    return stats.join(dropped, how="left").select(
+    dropped = quarantined_edges(edges).count()
+    return stats.select(
         "n_nodes",
         "total_edges",
         "max_degree",
         "min_degree",
         (F.col("total_edges") / F.col("n_nodes")).alias("avg_degree"),
-        "dropped_rows",
+        F.lit(dropped).cast("long").alias("dropped_rows"),
     )
 
 

@@ -59,17 +59,29 @@ def graph_targets(graph: r.RankGraph) -> DataFrame:
     return targets
 
 
-def edge_rows_with_degree(ws: Workspace, links: DataFrame) -> tuple[DataFrame, int]:
-    """Links (src, dst) with each source's link count, written once; returns them and their count.
+def prepare_edge_rows(ws: Workspace, links: DataFrame, hot_degree: int | None = None) -> r.RankGraph:
+    """Links (src, dst) with each source's link count, laid out for iteration.
 
-    Degrees are counted with map-side partial aggregation, then attached with a
-    join on ``src``.
+    Degrees are counted with map-side partial aggregation.  Hot sources (at
+    least the hot threshold of links, so at most ``n_edges / threshold`` of
+    them) are found from the degrees and split off with a broadcast join
+    before the shuffle on ``src``, so that shuffle never holds a hot source.
     """
-    degrees = ws.write_bucketed(
-        links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "degrees", "src"
-    )
+    degrees = ws.write_plain(links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "degrees")
     n_edges = int(degrees.agg(F.coalesce(F.sum("out_degree"), F.lit(0))).first()[0])
-    return links.join(degrees, "src"), n_edges
+    threshold = r.hot_threshold(n_edges, ws.buckets, hot_degree)
+    hot_degrees = ws.write_plain(degrees.where(F.col("out_degree") >= threshold), "hot_degrees")
+    normal_degrees = degrees.where(F.col("out_degree") < threshold)
+    if hot_degrees.count() == 0:
+        normal = links.join(normal_degrees, "src")
+        return r.RankGraph(ws.write_bucketed(normal, "edges", "src"), None, None, n_edges, threshold)
+    hot = F.broadcast(hot_degrees)
+    hot_links = links.join(hot, "src")
+    normal = links.join(hot.select("src"), "src", "left_anti").join(normal_degrees, "src")
+    edges = ws.write_bucketed(normal.select("src", "dst", "out_degree"), "edges", "src")
+    hot_edges = ws.write_plain(hot_links.select("src", "dst", "out_degree").repartition(ws.buckets), "hot_edges")
+    hot_nodes = hot_degrees.select(F.col("src").alias("node"))
+    return r.RankGraph(edges, hot_edges, hot_nodes, n_edges, threshold)
 
 
 def rank_edge_rows(
@@ -91,8 +103,7 @@ def rank_edge_rows(
     n = head_ids.count()
     if n <= 0:
         raise ValueError("cannot rank a graph without nodes")
-    with_degree, n_edges = edge_rows_with_degree(ws, links.select("src", "dst"))
-    graph = r.prepare_graph(ws, with_degree, n_edges, hot_degree)
+    graph = prepare_edge_rows(ws, links.select("src", "dst"), hot_degree)
     state0 = r.initial_state(head_ids, graph_targets(graph), n)
     return r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter)
 
