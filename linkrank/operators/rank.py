@@ -194,20 +194,36 @@ def hot_threshold(n_edges: int, buckets: int, hot_degree: int | None = None) ->
     return max(MIN_HOT_DEGREE, math.ceil(HOT_FACTOR * n_edges / max(1, buckets)))
 
 
-def prepare_graph(ws: Workspace, edges: DataFrame, n_edges: int, hot_degree: int | None = None) -> RankGraph:
-    """Write links (src, dst, out_degree) once: normal sources bucketed on src, hot ones apart."""
+def prepare_graph(
+    ws: Workspace, edges: DataFrame, n_edges: int, hot_degree: int | None = None, max_degree: int | None = None
+) -> RankGraph:
+    """Write links (src, dst, out_degree) once: normal sources bucketed on src, hot ones apart.
+
+    When ``max_degree`` is known and under the threshold, no source is hot and
+    the split is skipped.
+    """
     threshold = hot_threshold(n_edges, ws.buckets, hot_degree)
     links = edges.select("src", "dst", F.col("out_degree").cast("long").alias("out_degree"))
+    if max_degree is not None and max_degree < threshold:
+        return RankGraph(ws.write_bucketed(links, "edges", "src"), None, None, n_edges, threshold)
     normal = ws.write_bucketed(links.where(F.col("out_degree") < threshold), "edges", "src")
     hot = links.where(F.col("out_degree") >= threshold)
     hot_nodes = ws.write_plain(hot.select("src").distinct().withColumnRenamed("src", "node"), "hot_nodes")
-    n_hot = hot_nodes.count()
-    if n_hot == 0:
+    if hot_nodes.limit(1).count() == 0:
         return RankGraph(normal, None, None, n_edges, threshold)
     hot_edges = ws.write_plain(hot.repartition(ws.buckets), "hot_edges")
     return RankGraph(normal, hot_edges, hot_nodes, n_edges, threshold)
 
 
+def degree_totals(lines: DataFrame) -> tuple[int, int]:
+    """Total and maximum link count over rows with a ``neighbors`` list, in one job."""
+    row = lines.agg(
+        F.coalesce(F.sum(F.size("neighbors")), F.lit(0)).alias("total"),
+        F.coalesce(F.max(F.size("neighbors")), F.lit(0)).alias("top"),
+    ).first()
+    return int(row["total"]), int(row["top"])
+
+
 def graph_shares(graph: RankGraph, state: DataFrame) -> DataFrame:
     """Per-link shares ``rank(src) / out_degree`` as (dst, share)."""
     shares = graph.edges.join(state.hint("shuffle_hash"), graph.edges.src == state.node, "inner").select(

@@ -60,8 +60,8 @@ def ranks_by_walks(
         raise ValueError("cannot rank an empty adjacency input")
     ws = Workspace(spark, "walks")
     kept = ws.write_plain(g.dedupe_nodes(adj), "kept_lines")
-    n_edges = int(kept.agg(F.coalesce(F.sum(F.size("neighbors")), F.lit(0))).first()[0])
-    graph = r.prepare_graph(ws, g.edge_list(kept).select("src", "dst", "out_degree"), n_edges, hot_degree)
+    n_edges, max_degree = r.degree_totals(kept)
+    graph = r.prepare_graph(ws, g.edge_list(kept).select("src", "dst", "out_degree"), n_edges, hot_degree, max_degree)
     ids = r.initial_state(kept.select("node"), _targets(graph), n).select("node")
     walkers = ws.write_bucketed(
         ids.select("node", F.lit(walks_per_node).cast("long").alias("walkers")).repartition(ws.buckets, "node"),

@@ -393,3 +393,18 @@ RESUME_RANK_STATE = (
     + _CONVERGED
     + "\nSELECT node, r AS rank, CAST(stop.k AS INTEGER) AS iterations FROM it JOIN stop USING (k)"
 )
+
+WRITE_REPORTS = (
+    _lines_ranking(200)
+    + _CONVERGED
+    + """,
+fin AS (SELECT node, r AS rank, row_number() OVER (ORDER BY r DESC, node) AS pos FROM it JOIN stop USING (k)),
+d AS (SELECT sum(len(neighbors)) AS total, max(len(neighbors)) AS mx, min(len(neighbors)) AS mn,
+             sum(len(neighbors)) / count(*) AS avg FROM adj)
+SELECT 'n' AS report, 1 AS line_no, CAST(NULL AS VARCHAR) AS label, CAST(count(*) AS DOUBLE) AS number FROM adj
+UNION ALL SELECT 'degrees', 1, 'total', CAST(total AS DOUBLE) FROM d
+UNION ALL SELECT 'degrees', 2, 'max', CAST(mx AS DOUBLE) FROM d
+UNION ALL SELECT 'degrees', 3, 'min', CAST(mn AS DOUBLE) FROM d
+UNION ALL SELECT 'degrees', 4, 'average', avg FROM d
+UNION ALL SELECT 'top', CAST(pos AS INTEGER), node, rank FROM fin WHERE pos <= 10"""
+)

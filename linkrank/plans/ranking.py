@@ -43,8 +43,8 @@ def rank_lines(
     ws = Workspace(spark, "lines")
     kept = ws.write_plain(g.dedupe_nodes(adj), "kept_lines")
     links = g.edge_list(kept).select("src", "dst", "out_degree")
-    n_edges = int(kept.agg(F.coalesce(F.sum(F.size("neighbors")), F.lit(0))).first()[0])
-    graph = r.prepare_graph(ws, links, n_edges, hot_degree)
+    n_edges, max_degree = r.degree_totals(kept)
+    graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
     state0 = r.initial_state(kept.select("node"), graph_targets(graph), n)
     result = r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter, keep=("kept_lines",))
     result.kept = ws.scan("kept_lines")
@@ -68,13 +68,16 @@ def prepare_edge_rows(ws: Workspace, links: DataFrame, hot_degree: int | None =
     before the shuffle on ``src``, so that shuffle never holds a hot source.
     """
     degrees = ws.write_plain(links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "degrees")
-    n_edges = int(degrees.agg(F.coalesce(F.sum("out_degree"), F.lit(0))).first()[0])
+    totals = degrees.agg(
+        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("total"), F.coalesce(F.max("out_degree"), F.lit(0)).alias("top")
+    ).first()
+    n_edges = int(totals["total"])
     threshold = r.hot_threshold(n_edges, ws.buckets, hot_degree)
-    hot_degrees = ws.write_plain(degrees.where(F.col("out_degree") >= threshold), "hot_degrees")
     normal_degrees = degrees.where(F.col("out_degree") < threshold)
-    if hot_degrees.count() == 0:
-        normal = links.join(normal_degrees, "src")
+    if int(totals["top"]) < threshold:
+        normal = links.join(degrees, "src")
         return r.RankGraph(ws.write_bucketed(normal, "edges", "src"), None, None, n_edges, threshold)
+    hot_degrees = ws.write_plain(degrees.where(F.col("out_degree") >= threshold), "hot_degrees")
     hot = F.broadcast(hot_degrees)
     hot_links = links.join(hot, "src")
     normal = links.join(hot.select("src"), "src", "left_anti").join(normal_degrees, "src")
@@ -128,8 +131,8 @@ def rank_from_state(
     ws = Workspace(spark, "resume")
     saved = ws.write_plain(state.select("node", "rank", "neighbors"), "saved")
     links = g.edge_list(saved).select("src", "dst", "out_degree")
-    n_edges = int(saved.agg(F.coalesce(F.sum(F.size("neighbors")), F.lit(0))).first()[0])
-    graph = r.prepare_graph(ws, links, n_edges, hot_degree)
+    n_edges, max_degree = r.degree_totals(saved)
+    graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
     both = saved.select("node", "rank").unionByName(
         graph_targets(graph).select(F.col("dst").alias("node"), F.lit(0.0).alias("rank"))
     )
