@@ -109,3 +109,27 @@ def daily_links(clean: DataFrame) -> DataFrame:
     micros_per_day = 86_400_000_000
     day = F.date_from_unix_date(F.floor(F.unix_micros("discovered_at") / F.lit(micros_per_day)).cast("int"))
     return clean.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("links"))
+
+
+def node_hosts(catalog: DataFrame) -> DataFrame:
+    """One host per catalog node: the least lower-cased non-null host."""
+    return catalog.where(F.col("host").isNotNull()).groupBy("node").agg(F.min(F.lower("host")).alias("host"))
+
+
+def host_link_flow(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Kept links counted by (src_host, dst_host); a node without a catalog host counts under null.
+
+    Both host lookups are shuffled joins; a hub target's partition is split by
+    adaptive execution's skew handling, and the final count is partially
+    aggregated per host pair.
+    """
+    hosts = node_hosts(catalog)
+    src_hosts = hosts.select(F.col("node").alias("src"), F.col("host").alias("src_host"))
+    dst_hosts = hosts.select(F.col("node").alias("dst"), F.col("host").alias("dst_host"))
+    return (
+        clean.select("src", "dst")
+        .join(src_hosts, "src", "left")
+        .join(dst_hosts, "dst", "left")
+        .groupBy("src_host", "dst_host")
+        .agg(F.count(F.lit(1)).alias("links"))
+    )

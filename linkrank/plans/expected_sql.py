@@ -408,3 +408,13 @@ UNION ALL SELECT 'degrees', 3, 'min', CAST(mn AS DOUBLE) FROM d
 UNION ALL SELECT 'degrees', 4, 'average', avg FROM d
 UNION ALL SELECT 'top', CAST(pos AS INTEGER), node, rank FROM fin WHERE pos <= 10"""
 )
+
+HOST_LINK_FLOW = (
+    "WITH "
+    + _CLEAN
+    + """,
+h AS (SELECT node, min(lower(host)) AS host FROM node_catalog WHERE host IS NOT NULL GROUP BY node)
+SELECT hs.host AS src_host, hd.host AS dst_host, CAST(count(*) AS BIGINT) AS links
+FROM clean LEFT JOIN h hs ON hs.node = clean.src LEFT JOIN h hd ON hd.node = clean.dst
+GROUP BY 1, 2"""
+)

@@ -294,11 +294,7 @@ def rank_share_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_rank_share(ranks: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sum ranks by host: an id's host is its least non-null lower-cased catalog host."""
-    hosts = (
-        catalog.where(F.col("host").isNotNull())
-        .groupBy("node")
-        .agg(F.min(F.lower("host")).alias("host"))
-    )
+    hosts = e.node_hosts(catalog)
     return (
         ranks.join(hosts, "node", "left")
         .groupBy("host")
@@ -328,6 +324,11 @@ def export_adjacency_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_adjacency(spark, clean, catalog, _out(spark, "export"))
 
 
+def host_link_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept links between catalog hosts: src_host, dst_host, links."""
+    return e.host_link_flow(_clean_edges(spark, data_dir), tables.node_catalog(spark, data_dir))
+
+
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most linked-to ids of the edge table."""
     return e.top_in_degree(_clean_edges(spark, data_dir))

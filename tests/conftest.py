@@ -84,3 +84,16 @@ def same_rows(actual, expected, columns, tol=1e-9, ordered=False):
                     assert abs(va - ve) <= tol + tol * abs(ve), (ra, re_)
             else:
                 assert va == ve, (ra, re_)
+
+
+def same_positions(actual, expected, rel=1e-12):
+    """Positions agree except where ranks agree within ``rel`` relative (such nodes may swap)."""
+    exp = {node: (rank, pos) for node, rank, pos in expected}
+    assert len(actual) == len(exp)
+    by_pos = sorted(actual, key=lambda row: row["position"])
+    for row in by_pos:
+        rank, pos = exp[row["node"]]
+        assert abs(row["rank"] - rank) <= 1e-9 + 1e-9 * abs(rank)
+        if row["position"] != pos:
+            other = by_pos[pos - 1]
+            assert abs(other["rank"] - row["rank"]) <= rel * abs(row["rank"]), (row, other)

@@ -38,6 +38,7 @@ QUICK = [
     (jobs.from_edges, sql.FROM_EDGES),
     (jobs.export_adjacency_text, sql.EXPORT_ADJACENCY_TEXT),
     (jobs.top_in_degree, sql.TOP_IN_DEGREE),
+    (jobs.host_link_flow, sql.HOST_LINK_FLOW),
     (jobs.edge_table_summary, sql.EDGE_TABLE_SUMMARY),
     (jobs.merge_link_edges, sql.MERGE_LINK_EDGES),
     (jobs.audit_rank_state, sql.AUDIT_RANK_STATE),
