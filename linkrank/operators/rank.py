@@ -82,7 +82,9 @@ def pagerank_step(edges: DataFrame, state: DataFrame, n: int, damping: float = D
     return _apply_inbound(state, shares, n, damping)
 
 
-def _apply_inbound(state: DataFrame, shares: DataFrame, n: int, damping: float) -> DataFrame:
+def _apply_inbound(
+    state: DataFrame, shares: DataFrame, n: int, damping: float, carry: tuple[str, ...] = ()
+) -> DataFrame:
     inbound = shares.groupBy("dst").agg(F.sum("share").alias("inbound"))
     base = (1.0 - damping) / n
     joined = state.join(inbound.hint("shuffle_hash"), state.node == inbound.dst, "left")
@@ -90,6 +92,33 @@ def _apply_inbound(state: DataFrame, shares: DataFrame, n: int, damping: float)
         state.node,
         (F.lit(base) + F.lit(damping) * F.coalesce(inbound.inbound, F.lit(0.0))).alias("rank"),
         state.rank.alias("prev_rank"),
+        *[state[c] for c in carry],
+    )
+
+
+def _two_steps(graph: RankGraph, state: DataFrame, n: int, damping: float) -> DataFrame:
+    """Two iterations in one plan: node, rank (r_{k+2}), prev_rank (r_{k+1}), first_rank (r_k).
+
+    The first step's output keeps the state's bucketing, so the second step
+    joins it with the links without a shuffle; each step has its one shuffle
+    on ``dst``.
+    """
+    s0 = state.select("node", "rank")
+    one = _apply_inbound(s0, graph_shares(graph, s0), n, damping).select(
+        "node", "rank", F.col("prev_rank").alias("first_rank")
+    )
+    return _apply_inbound(one, graph_shares(graph, one.select("node", "rank")), n, damping, carry=("first_rank",))
+
+
+def _two_step_metrics(tol: float):
+    first = F.abs(F.col("prev_rank") - F.col("first_rank")) < F.lit(tol)
+    second = F.abs(F.col("rank") - F.col("prev_rank")) < F.lit(tol)
+    return (
+        F.count_if(first).cast("long").alias("n_converged_1"),
+        F.count_if(second).cast("long").alias("n_converged_2"),
+        F.count(F.lit(1)).cast("long").alias("n_rows"),
+        F.sum("prev_rank").alias("rank_sum_1"),
+        F.sum("rank").alias("rank_sum_2"),
     )
 
 
@@ -267,35 +296,54 @@ def iterate_ranks(
         raise ValueError("cannot rank an empty graph")
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
-    state = ws.write_bucketed(state0.select("node", "rank").repartition(ws.buckets, "node"), "state_0", "node")
+    state_name = "state_0"
+    state = ws.write_bucketed(state0.select("node", "rank").repartition(ws.buckets, "node"), state_name, "node")
     trace: list[tuple[int, int, int, float]] = []
-    previous = 0
-    met = False
     k = 0
-    for k in range(1, max_iter + 1):
-        step = _apply_inbound(state.select("node", "rank"), graph_shares(graph, state.select("node", "rank")), n, damping)
-        observation = Observation(f"rank_step_{ws.token}_{k}")
-        observed = step.observe(observation, *_step_metrics(tol))
-        new_state = ws.write_bucketed(observed, f"state_{k}", "node")
-        metrics = observation.get
-        n_conv = int(metrics.get("n_converged") or 0)
-        n_rows = int(metrics.get("n_rows") or 0)
-        rank_sum = float(metrics.get("rank_sum") or 0.0)
-        trace.append((k, n_conv, n_rows, rank_sum))
-        ws.drop(f"state_{k - 1}")
-        state = new_state
-        if stop == "converged" and n_conv == n_rows:
-            met = True
-        elif stop == "plateau" and n_conv == previous:
-            met = True
-        elif stop == "fixed" and k == max_iter:
-            met = True
-        previous = n_conv
-        if met:
-            break
-    final = f"state_{k}"
-    ws.release(keep=(final, *keep))
-    return RankResult(ws.scan(final), k, trace, met)
+    final_columns = ("node", "rank", "prev_rank")
+
+    def rule_holds(k: int, n_conv: int, n_rows: int) -> bool:
+        previous = trace[-2][1] if len(trace) > 1 else 0
+        if stop == "converged":
+            return n_conv == n_rows
+        if stop == "plateau":
+            return n_conv == previous
+        return k == max_iter
+
+    met = False
+    while k < max_iter and not met:
+        name = f"state_{k + 1}"
+        if max_iter - k >= 2:
+            # Two iterations per written table halve the jobs and commits; the
+            # middle ranks travel along so the run can still stop after the first.
+            observation = Observation(f"rank_steps_{ws.token}_{k}")
+            observed = _two_steps(graph, state, n, damping).observe(observation, *_two_step_metrics(tol))
+            new_state = ws.write_bucketed(observed, name, "node")
+            m = observation.get
+            n_rows = int(m.get("n_rows") or 0)
+            trace.append((k + 1, int(m.get("n_converged_1") or 0), n_rows, float(m.get("rank_sum_1") or 0.0)))
+            if rule_holds(k + 1, trace[-1][1], n_rows):
+                met = True
+                final_columns = ("node", "prev_rank AS rank", "first_rank AS prev_rank")
+                k += 1
+            else:
+                trace.append((k + 2, int(m.get("n_converged_2") or 0), n_rows, float(m.get("rank_sum_2") or 0.0)))
+                met = rule_holds(k + 2, trace[-1][1], n_rows)
+                k += 2
+        else:
+            observation = Observation(f"rank_step_{ws.token}_{k}")
+            s0 = state.select("node", "rank")
+            step = _apply_inbound(s0, graph_shares(graph, s0), n, damping)
+            new_state = ws.write_bucketed(step.observe(observation, *_step_metrics(tol)), name, "node")
+            m = observation.get
+            trace.append((k + 1, int(m.get("n_converged") or 0), int(m.get("n_rows") or 0), float(m.get("rank_sum") or 0.0)))
+            met = rule_holds(k + 1, trace[-1][1], trace[-1][2])
+            k += 1
+            final_columns = ("node", "rank", "prev_rank")
+        ws.drop(state_name)
+        state, state_name = new_state, name
+    ws.release(keep=(state_name, *keep))
+    return RankResult(ws.scan(state_name).selectExpr(*final_columns), k, trace, met)
 
 
 def initial_state(heads: DataFrame, targets: DataFrame, n: int) -> DataFrame:
