@@ -14,14 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import approx
+from linkrank.operators.audit import audit_lines
 from linkrank.operators import edges as e
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 from linkrank.operators import state as st
 from linkrank.operators import walks
 from linkrank.plans import pipeline, ranking
+from linkrank.plans.export import export_adjacency
+from linkrank.plans.resume import resume
+from linkrank.plans.tables_merge import merge_edges, upsert_latest_lines
 from linkrank.sources import sinks, tables
 from linkrank.sources.text import parse_adjacency, parse_rank_state
+from linkrank.sources.text import read_rank_state as read_state
 from linkrank.sources.workspace import Workspace
 
 # Ranks of a past graph are taken at this moment (links discovered strictly before it).
@@ -139,8 +144,6 @@ def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose spacing or characters make the parse surprising; also written to a quarantine table."""
-    from linkrank.operators.audit import audit_lines
-
     flagged = audit_lines(tables.link_lines(spark, data_dir))
     path = _out(spark, "line-audit")
     flagged.write.parquet(path)
@@ -149,8 +152,6 @@ def audit_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_adjacency_by_node(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest line per node, upserted into an adjacency table keyed by node."""
-    from linkrank.plans.tables_merge import upsert_latest_lines
-
     adj = _adjacency(spark, data_dir, keep=("line_id", "file_name", "line_no"))
     return upsert_latest_lines(spark, _out(spark, "latest-lines"), adj)
 
@@ -261,8 +262,6 @@ def write_rank_state(spark: SparkSession, data_dir: str) -> DataFrame:
     result = _run(spark, data_dir, "fixed", 3)
     path = _out(spark, "state")
     sinks.write_rank_state(result.ranks, result.kept, path)
-    from linkrank.sources.text import read_rank_state as read_state
-
     return read_state(spark, path)
 
 
@@ -317,8 +316,6 @@ def from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_adjacency_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the edge table as adjacency text; ids with spaces, tabs or line breaks are set aside."""
-    from linkrank.plans.export import export_adjacency
-
     clean = _clean_edges(spark, data_dir)
     catalog = tables.node_catalog(spark, data_dir)
     return export_adjacency(spark, clean, catalog, _out(spark, "export"))
@@ -366,8 +363,6 @@ def rank_edges_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def merge_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the records into an edge table keyed by edge_id; a second merge adds nothing."""
-    from linkrank.plans.tables_merge import merge_edges
-
     path = _out(spark, "edge-table")
     incoming = tables.link_edges(spark, data_dir)
     merge_edges(spark, path, incoming)
@@ -403,8 +398,6 @@ def step_from_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_rank_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continue from the saved state until every rank settles; writes the new state."""
-    from linkrank.plans.resume import resume
-
     n = ranking.count_lines(_adjacency(spark, data_dir))
     return resume(spark, tables.rank_state(spark, data_dir), n, _out(spark, "resume"))
 

@@ -162,3 +162,15 @@ def test_line_order_and_partitions_do_not_matter(spark):
     shuffled = parse_adjacency(spark.createDataFrame([(l,) for l in lines], "value string").repartition(3))
     two = ranks_of(ranking.rank_lines(spark, shuffled, stop="fixed", max_iter=4))
     close(two, one, 1e-15)
+
+
+def test_single_step_operator_matches_the_loop(spark):
+    adj = adjacency(spark, "A B X/B A/C C")
+    kept = g.dedupe_nodes(adj)
+    n = adj.count()
+    links = g.edge_list(kept).select("src", "dst", "out_degree")
+    state = r.initial_state(kept.select("node"), links.select("dst"), n)
+    step = {row["node"]: (row["rank"], row["prev_rank"]) for row in r.pagerank_step(links, state, n).collect()}
+    loop = ranking.rank_lines(spark, adj, stop="fixed", max_iter=1)
+    assert step == {row["node"]: (row["rank"], row["prev_rank"]) for row in loop.ranks.collect()}
+    assert r.converged_count(r.pagerank_step(links, state, n)).first()["n_rows"] == 4
