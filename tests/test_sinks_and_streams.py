@@ -183,3 +183,22 @@ def test_walk_estimate_tracks_converged_ranks(spark, small_dir):
 def test_duck_views_cover_tables(small_dir):
     con = duck(small_dir)
     assert con.execute("SELECT count(*) FROM link_lines").fetchall()[0][0] > 0
+
+
+def test_second_restart_gives_the_same_ranks(spark):
+    from linkrank.plans.resume import resume
+
+    # A saved state made up for the test, with one unusable line and one target-only id.
+    lines = spark.createDataFrame(
+        [(0, "A 0.2 B C"), (1, "B 0.1 C"), (2, "C 0.3 A X"), (3, "D oops A"), (4, "X 0.05")],
+        "line_id bigint, value string",
+    )
+    out = fresh("resume")
+    first = {r["node"]: r["rank"] for r in resume(spark, lines, 5, out).collect()}
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    saved = spark.read.option("lineSep", "\n").text(f"{out}/state")
+    state_lines = saved.select(F.monotonically_increasing_id().alias("line_id"), "value")
+    again = resume(spark, state_lines, 5, fresh("resume-again")).collect()
+    assert {r["iterations"] for r in again} == {1}
+    for row in again:
+        assert abs(row["rank"] - first[row["node"]]) < 1e-8
