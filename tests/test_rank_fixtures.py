@@ -174,3 +174,59 @@ def test_single_step_operator_matches_the_loop(spark):
     loop = ranking.rank_lines(spark, adj, stop="fixed", max_iter=1)
     assert step == {row["node"]: (row["rank"], row["prev_rank"]) for row in loop.ranks.collect()}
     assert r.converged_count(r.pagerank_step(links, state, n)).first()["n_rows"] == 4
+
+
+@pytest.mark.parametrize(
+    "text,stop,iterations,expected",
+    [
+        ("A B X/B A", "plateau", 36, {"A": 0.2172211381, "B": 0.167318986, "X": 0.167318986}),
+        ("A B X/B A", "converged", 35, {"A": 0.2172211436, "B": 0.167318986, "X": 0.167318986}),
+        ("A A B B/B A", "converged", 30, {"A": 0.5904255283, "B": 0.4095744717}),
+        ("A B C/B A/C A", "converged", 107, {"A": 0.4864864908, "B": 0.2567567546, "C": 0.2567567546}),
+        ("A B/A C/B A/C A", "converged", 105, {"A": 0.3648648693, "B": 0.3476351307, "C": 0.0375}),
+    ],
+)
+def test_slow_graphs(spark, text, stop, iterations, expected):
+    result = ranking.rank_lines(spark, adjacency(spark, text), stop=stop)
+    assert result.iterations == iterations
+    close(ranks_of(result), expected)
+
+
+def brute_force(lines, iterations, damping=0.85):
+    """Ranks by plain Python iteration of the update rule, for checking the Spark run."""
+    parsed = []
+    for line in lines:
+        tokens = line.rstrip(" ").split(" ")
+        parsed.append((tokens[0], tokens[1:]))
+    n = len(parsed)
+    kept = {}
+    for node, links in parsed:
+        if node not in kept or links < kept[node]:
+            kept[node] = links
+    ranks = {node: 1.0 / n for node in kept}
+    for links in kept.values():
+        for dst in links:
+            ranks.setdefault(dst, 0.0)
+    for _ in range(iterations):
+        inbound = dict.fromkeys(ranks, 0.0)
+        for src, links in kept.items():
+            for dst in links:
+                inbound[dst] += ranks[src] / len(links)
+        ranks = {v: (1.0 - damping) / n + damping * inbound[v] for v in ranks}
+    return ranks
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+# Ids made up for the test, including an empty id, an accented one and mixed case.
+IDS = st.sampled_from(["1", "01", "a", "A", "é", "中", "x y", ""])
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(IDS, min_size=1, max_size=5), min_size=1, max_size=8))
+def test_random_graphs_match_brute_force(spark, token_lists):
+    lines = [" ".join(tokens) for tokens in token_lists]
+    adj = parse_adjacency(spark.createDataFrame([(line,) for line in lines], "value string"))
+    got = ranks_of(ranking.rank_lines(spark, adj, stop="fixed", max_iter=3))
+    close(got, brute_force(lines, 3), 1e-12)
