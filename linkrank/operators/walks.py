@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
@@ -68,7 +68,7 @@ def ranks_by_walks(
         "walkers_0",
         "node",
     )
-    walkers.write.parquet(ws.path("visits/step=0"))
+    names = ["walkers_0"]
     step = 0
     schema = "dst string, walkers long"
     while True:
@@ -76,14 +76,19 @@ def ranks_by_walks(
         links = _links_with_walkers(graph, walkers)
         moved = links.mapInPandas(_move(damping, seed, step), schema)
         arrived = moved.groupBy(F.col("dst").alias("node")).agg(F.sum("walkers").cast("long").alias("walkers"))
-        walkers = ws.write_bucketed(arrived, f"walkers_{step}", "node")
-        ws.drop(f"walkers_{step - 1}")
-        if walkers.limit(1).count() == 0:
+        observation = Observation(f"walkers_{ws.token}_{step}")
+        walkers = ws.write_bucketed(
+            arrived.observe(observation, F.coalesce(F.sum("walkers"), F.lit(0)).alias("alive")), f"walkers_{step}", "node"
+        )
+        names.append(f"walkers_{step}")
+        if int(observation.get.get("alive") or 0) == 0:
             break
-        walkers.write.parquet(ws.path(f"visits/step={step}"))
-    visits = spark.read.parquet(ws.path("visits")).groupBy("node").agg(F.sum("walkers").alias("visits"))
+    # Each step's table records where the walkers were; together they are the visits.
+    ws.release(keep=tuple(names))
+    visits = spark.read.parquet(*[ws.path(name) for name in names]).groupBy("node").agg(
+        F.sum("walkers").alias("visits")
+    )
     scale = (1.0 - damping) / (n * walks_per_node)
-    ws.release()
     return visits.select("node", (F.col("visits") * F.lit(scale)).alias("rank"), F.col("visits").cast("long"))
 
 
