@@ -32,7 +32,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.graph import edge_list
+from linkrank.operators.graph import dedupe_nodes, edge_list
 from linkrank.sources.workspace import Workspace
 
 DAMPING = 0.85
@@ -244,6 +244,22 @@ def prepare_graph(
     return RankGraph(normal, hot_edges, hot_nodes, n_edges, threshold)
 
 
+def write_kept_lines(ws: Workspace, adj: DataFrame) -> tuple[DataFrame, int, int]:
+    """Write one kept line per node; returns the table and its link total and maximum.
+
+    The totals are observed while the table is written, so they cost no
+    extra pass.
+    """
+    observation = Observation(f"kept_lines_{ws.token}")
+    size = F.size("neighbors")
+    observed = dedupe_nodes(adj).observe(
+        observation, F.coalesce(F.sum(size), F.lit(0)).alias("total"), F.coalesce(F.max(size), F.lit(0)).alias("top")
+    )
+    kept = ws.write_plain(observed, "kept_lines")
+    metrics = observation.get
+    return kept, int(metrics.get("total") or 0), int(metrics.get("top") or 0)
+
+
 def degree_totals(lines: DataFrame) -> tuple[int, int]:
     """Total and maximum link count over rows with a ``neighbors`` list, in one job."""
     row = lines.agg(

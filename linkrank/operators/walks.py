@@ -59,8 +59,7 @@ def ranks_by_walks(
     if n == 0:
         raise ValueError("cannot rank an empty adjacency input")
     ws = Workspace(spark, "walks")
-    kept = ws.write_plain(g.dedupe_nodes(adj), "kept_lines")
-    n_edges, max_degree = r.degree_totals(kept)
+    kept, n_edges, max_degree = r.write_kept_lines(ws, adj)
     graph = r.prepare_graph(ws, g.edge_list(kept).select("src", "dst", "out_degree"), n_edges, hot_degree, max_degree)
     ids = r.initial_state(kept.select("node"), _targets(graph), n).select("node")
     walkers = ws.write_bucketed(

@@ -41,9 +41,8 @@ def rank_lines(
     if n <= 0:
         raise ValueError("cannot rank an empty adjacency input")
     ws = Workspace(spark, "lines")
-    kept = ws.write_plain(g.dedupe_nodes(adj), "kept_lines")
+    kept, n_edges, max_degree = r.write_kept_lines(ws, adj)
     links = g.edge_list(kept).select("src", "dst", "out_degree")
-    n_edges, max_degree = r.degree_totals(kept)
     graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
     state0 = r.initial_state(kept.select("node"), graph_targets(graph), n)
     result = r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter, keep=("kept_lines",))
