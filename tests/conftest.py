@@ -27,7 +27,6 @@ def spark():
     # Iterative jobs need a shared folder; tests set a local one only when the session has none.
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         folder = tempfile.mkdtemp(prefix="linkrank-test-checkpoints-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 
