@@ -82,13 +82,15 @@ def degree_histogram(adj: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_nodes(adj: DataFrame) -> DataFrame:
+def dedupe_nodes(adj: DataFrame, line_count: str | None = None) -> DataFrame:
     """One line per node: the least link list, so repeated runs keep the same line.
 
     ``min`` is algebraic, so a node heading very many lines is reduced map-side
-    before the shuffle on ``node``.
+    before the shuffle on ``node``.  ``line_count`` names an extra column with
+    the number of lines each node heads.
     """
-    return adj.groupBy("node").agg(F.min("neighbors").alias("neighbors"))
+    counts = [F.count(F.lit(1)).alias(line_count)] if line_count else []
+    return adj.groupBy("node").agg(F.min("neighbors").alias("neighbors"), *counts)
 
 
 def vertices(adj: DataFrame) -> DataFrame:

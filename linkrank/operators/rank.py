@@ -244,20 +244,51 @@ def prepare_graph(
     return RankGraph(normal, hot_edges, hot_nodes, n_edges, threshold)
 
 
-def write_kept_lines(ws: Workspace, adj: DataFrame) -> tuple[DataFrame, int, int]:
-    """Write one kept line per node; returns the table and its link total and maximum.
+def write_observed(
+    ws: Workspace, df: DataFrame, name: str, metrics: list, columns: tuple[str, ...] | None = None
+) -> tuple[DataFrame, dict]:
+    """Write ``df`` (only ``columns``, if given) as a plain table; return its scan and ``metrics`` taken during the write.
+
+    The metrics sit at the top of the written plan, so they are computed in
+    the job's last stage, where Spark applies each task's update once even
+    when an earlier stage reruns after a lost executor.  Metrics observed on an
+    input below a shuffle would not have that guarantee.
+    """
+    seen = Observation(f"{name}_{ws.token}")
+    observed = df.observe(seen, *metrics)
+    table = ws.write_plain(observed.select(*columns) if columns else observed, name)
+    return table, dict(seen.get)
+
+
+def _link_totals(size):
+    return (
+        F.coalesce(F.sum(size), F.lit(0)).alias("total"),
+        F.coalesce(F.max(size), F.lit(0)).alias("top"),
+    )
 
-    The totals are observed while the table is written, so they cost no
-    extra pass.
+
+def write_kept_lines(ws: Workspace, adj: DataFrame) -> tuple[DataFrame, int, int, int]:
+    """Write one kept line per node; returns the table, the input's line count and the kept link total and maximum.
+
+    The counts are observed while the table is written, so they cost no extra
+    pass over the input.  ``N`` is summed from per-node line counts on the
+    written rows rather than counted on the input rows, which are read in an
+    earlier stage.
     """
-    observation = Observation(f"kept_lines_{ws.token}")
-    size = F.size("neighbors")
-    observed = dedupe_nodes(adj).observe(
-        observation, F.coalesce(F.sum(size), F.lit(0)).alias("total"), F.coalesce(F.max(size), F.lit(0)).alias("top")
+    kept, m = write_observed(
+        ws,
+        dedupe_nodes(adj, line_count="_lines"),
+        "kept_lines",
+        [F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"), *_link_totals(F.size("neighbors"))],
+        columns=("node", "neighbors"),
     )
-    kept = ws.write_plain(observed, "kept_lines")
-    metrics = observation.get
-    return kept, int(metrics.get("total") or 0), int(metrics.get("top") or 0)
+    return kept, int(m["lines"]), int(m["total"]), int(m["top"])
+
+
+def write_saved_state(ws: Workspace, state: DataFrame) -> tuple[DataFrame, int, int]:
+    """Write saved state rows (node, rank, neighbors); returns the table and their link total and maximum."""
+    saved, m = write_observed(ws, state.select("node", "rank", "neighbors"), "saved", [*_link_totals(F.size("neighbors"))])
+    return saved, int(m["total"]), int(m["top"])
 
 
 def degree_totals(lines: DataFrame) -> tuple[int, int]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
-from linkrank.sources.workspace import Workspace
+from linkrank.sources.workspace import Workspace, delete_path
 
 WALKS_PER_NODE = 16
 
@@ -55,11 +55,11 @@ def ranks_by_walks(
     hot_degree: int | None = None,
 ) -> DataFrame:
     """Estimated converged ranks of parsed adjacency lines: node, rank, visits."""
-    n = int(g.node_count(adj).first()["n_nodes"])
+    ws = Workspace(spark, "walks")
+    kept, n, n_edges, max_degree = r.write_kept_lines(ws, adj)
     if n == 0:
+        delete_path(spark, ws.root)
         raise ValueError("cannot rank an empty adjacency input")
-    ws = Workspace(spark, "walks")
-    kept, n_edges, max_degree = r.write_kept_lines(ws, adj)
     graph = r.prepare_graph(ws, g.edge_list(kept).select("src", "dst", "out_degree"), n_edges, hot_degree, max_degree)
     ids = r.initial_state(kept.select("node"), _targets(graph), n).select("node")
     walkers = ws.write_bucketed(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
-from linkrank.sources.workspace import Workspace
+from linkrank.sources.workspace import Workspace, delete_path
 
 
 def count_lines(adj: DataFrame) -> int:
@@ -36,12 +36,13 @@ def rank_lines(
     ``n`` defaults to the line count.  One line is kept per node (the least
     list); heads start at ``1/n`` and ids seen only as targets join at 0.
     """
+    ws = Workspace(spark, "lines")
+    kept, n_lines, n_edges, max_degree = r.write_kept_lines(ws, adj)
     if n is None:
-        n = count_lines(adj)
+        n = n_lines
     if n <= 0:
+        delete_path(spark, ws.root)
         raise ValueError("cannot rank an empty adjacency input")
-    ws = Workspace(spark, "lines")
-    kept, n_edges, max_degree = r.write_kept_lines(ws, adj)
     links = g.edge_list(kept).select("src", "dst", "out_degree")
     graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
     state0 = r.initial_state(kept.select("node"), graph_targets(graph), n)
@@ -66,10 +67,12 @@ def prepare_edge_rows(ws: Workspace, links: DataFrame, hot_degree: int | None =
     them) are found from the degrees and split off with a broadcast join
     before the shuffle on ``src``, so that shuffle never holds a hot source.
     """
-    degrees = ws.write_plain(links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")), "degrees")
-    totals = degrees.agg(
-        F.coalesce(F.sum("out_degree"), F.lit(0)).alias("total"), F.coalesce(F.max("out_degree"), F.lit(0)).alias("top")
-    ).first()
+    degrees, totals = r.write_observed(
+        ws,
+        links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")),
+        "degrees",
+        [F.coalesce(F.sum("out_degree"), F.lit(0)).alias("total"), F.coalesce(F.max("out_degree"), F.lit(0)).alias("top")],
+    )
     n_edges = int(totals["total"])
     threshold = r.hot_threshold(n_edges, ws.buckets, hot_degree)
     normal_degrees = degrees.where(F.col("out_degree") < threshold)
@@ -101,9 +104,10 @@ def rank_edge_rows(
     N is the number of distinct heads; every source should be among them.
     """
     ws = Workspace(spark, "edges")
-    head_ids = ws.write_plain(heads.select("node").distinct(), "heads")
-    n = head_ids.count()
+    head_ids, counts = r.write_observed(ws, heads.select("node").distinct(), "heads", [F.count(F.lit(1)).alias("n")])
+    n = int(counts["n"])
     if n <= 0:
+        delete_path(spark, ws.root)
         raise ValueError("cannot rank a graph without nodes")
     graph = prepare_edge_rows(ws, links.select("src", "dst"), hot_degree)
     state0 = r.initial_state(head_ids, graph_targets(graph), n)
@@ -128,9 +132,8 @@ def rank_from_state(
     if n <= 0:
         raise ValueError("cannot rank with an empty adjacency input")
     ws = Workspace(spark, "resume")
-    saved = ws.write_plain(state.select("node", "rank", "neighbors"), "saved")
+    saved, n_edges, max_degree = r.write_saved_state(ws, state)
     links = g.edge_list(saved).select("src", "dst", "out_degree")
-    n_edges, max_degree = r.degree_totals(saved)
     graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
     both = saved.select("node", "rank").unionByName(
         graph_targets(graph).select(F.col("dst").alias("node"), F.lit(0.0).alias("rank"))

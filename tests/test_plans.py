@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 from linkrank.plans import jobs
@@ -56,3 +58,23 @@ def test_top_list_is_a_bounded_sort(spark, small_dir, capsys):
     ranks = jobs.rank_fixed_three(spark, small_dir)
     plan = plan_of(r.top_ranks(ranks, 10), capsys)
     assert "TakeOrderedAndProject" in plan
+
+
+def test_counts_observed_while_writing_the_kept_lines(spark, small_dir, capsys):
+    adj = parse_adjacency(tables.link_lines(spark, small_dir))
+    kept, n_lines, n_edges, max_degree = r.write_kept_lines(Workspace(spark, "observe-test"), adj)
+    assert kept.columns == ["node", "neighbors"]
+    assert n_lines == adj.count()
+    assert (n_edges, max_degree) == r.degree_totals(kept)
+    plan = plan_of(g.dedupe_nodes(adj, line_count="_lines").observe("lines", F.sum("_lines")), capsys)
+    # The metrics sit above the shuffle on node, so they run in the job's last stage.
+    assert plan.index("CollectMetrics") < plan.index("Exchange hashpartitioning")
+
+
+def test_line_count_includes_repeated_and_blank_lines(spark):
+    lines = spark.createDataFrame([("a b c",), ("b c",), ("c",), ("a d",), ("a b c",), ("",)], "value string")
+    kept, n_lines, n_edges, max_degree = r.write_kept_lines(Workspace(spark, "observe-test"), parse_adjacency(lines))
+    assert (n_lines, n_edges, max_degree) == (6, 3, 2)
+    assert sorted((row["node"], list(row["neighbors"])) for row in kept.collect()) == [
+        ("", []), ("a", ["b", "c"]), ("b", ["c"]), ("c", []),
+    ]
