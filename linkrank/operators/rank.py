@@ -393,6 +393,20 @@ def iterate_ranks(
     return RankResult(ws.scan(state_name).selectExpr(*final_columns), k, trace, met)
 
 
+def warm_state(cold: DataFrame, previous: DataFrame) -> DataFrame:
+    """Start from ``previous`` (node, rank) where a node has an earlier rank, else from ``cold``.
+
+    Only the nodes of ``cold`` are kept: a node that left the graph drops out,
+    a new one starts where a cold run would.  The update rule has one fixed
+    point whatever the start, so a warm run ends at the ranks of a cold run
+    (within the stop rule's tolerance) in fewer iterations when little changed.
+    """
+    prior = previous.select(F.col("node"), F.col("rank").alias("prior_rank"))
+    return cold.join(prior.hint("shuffle_hash"), "node", "left").select(
+        "node", F.coalesce("prior_rank", "rank").alias("rank")
+    )
+
+
 def initial_state(heads: DataFrame, targets: DataFrame, n: int) -> DataFrame:
     """Every ranked id once: heads at ``1/n``, ids seen only as targets at 0."""
     both = heads.select("node", F.lit(1.0 / n).alias("rank")).unionByName(

@@ -98,10 +98,13 @@ def rank_edge_rows(
     stop: str = "converged",
     max_iter: int = r.MAX_ITERATIONS,
     hot_degree: int | None = None,
+    start: DataFrame | None = None,
 ) -> r.RankResult:
     """Rank a graph given as link rows (src, dst) and head ids (node).
 
     N is the number of distinct heads; every source should be among them.
+    ``start`` (node, rank), when given, holds earlier ranks to start from
+    instead of ``1/N``; nodes it lacks start as in a cold run.
     """
     ws = Workspace(spark, "edges")
     head_ids, counts = r.write_observed(ws, heads.select("node").distinct(), "heads", [F.count(F.lit(1)).alias("n")])
@@ -111,6 +114,8 @@ def rank_edge_rows(
         raise ValueError("cannot rank a graph without nodes")
     graph = prepare_edge_rows(ws, links.select("src", "dst"), hot_degree)
     state0 = r.initial_state(head_ids, graph_targets(graph), n)
+    if start is not None:
+        state0 = r.warm_state(state0, start)
     return r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter)
 
 
