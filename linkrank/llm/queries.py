@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe
+from linkrank.llm import bpe, decontamination
 from linkrank.sources.tables import load_table
 
 
@@ -22,3 +22,17 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, with a digest of the items concerned."""
+    passages = decontamination.read_passages(load_table(spark, data_dir, "benchmark"))
+    found = decontamination.find_passages(load_table(spark, data_dir, "documents"), passages)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
