@@ -15,33 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text_arrays import ALPHANUMERIC, Words, blocks, spread, text_buffers, words
+from linkrank.llm.text_arrays import ALPHANUMERIC, Words, blocks, text_buffers, windows, words
 
 WINDOW_WORDS = 10
 #: More benchmark text than this isn't broadcast; give such a benchmark in parts.
 BENCHMARK_BYTES = 256 << 20
 
-_FACTOR = np.uint64(0xC2B2AE3D27D4EB4F)
 _SLOTS = 20
 
 
-def _window_hashes(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of every window of ``size`` words that lies in one text."""
-    count = len(found.hash) - size + 1
-    if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    total = found.hash[:count].copy()
-    for k in range(1, size):
-        total *= _FACTOR
-        total += found.hash[k : k + count]
-    room = np.zeros(len(found.hash) + 1, np.int32)  # windows that would run over a text's end start here
-    lasts = found.bounds[1:]
-    np.add.at(room, np.maximum(lasts - size + 1, found.bounds[:-1]), 1)
-    np.add.at(room, lasts, -1)
-    first = np.flatnonzero(np.cumsum(room)[:count] == 0)
-    return first, spread(total[first])
-
-
 def _passage(data: np.ndarray, found: Words, first: int, size: int) -> bytes:
     ranges = zip(found.start[first : first + size].tolist(), found.end[first : first + size].tolist())
     return b" ".join(data[a:b].tobytes().lower() for a, b in ranges)
@@ -66,7 +48,7 @@ class Passages:
             found = words(data, bounds, ALPHANUMERIC)
             length = min(size, len(found.hash))
             if length:
-                for first, key in zip(*(x.tolist() for x in _window_hashes(found, length))):
+                for first, key in zip(*(x.tolist() for x in windows(found, length))):
                     known = self.windows.setdefault(length, {}).setdefault(key, {})
                     known.setdefault(_passage(data, found, first, length), set()).add(name)
         self.slots = {}
@@ -80,7 +62,7 @@ class Passages:
         change = np.zeros(len(found.hash) + 1, np.int32)
         items: list[set[str]] = [set() for _ in range(len(bounds) - 1)]
         for length, known in self.windows.items():
-            first, keys = _window_hashes(found, length)
+            first, keys = windows(found, length)
             near = np.flatnonzero(self.slots[length][keys >> np.uint64(64 - _SLOTS)])
             text = np.searchsorted(found.bounds, first[near], "right") - 1
             for start, key, row in zip(first[near].tolist(), keys[near].tolist(), text.tolist()):

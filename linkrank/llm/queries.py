@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontamination
+from linkrank.llm import bpe, decontamination, minhash_dedup
 from linkrank.sources.tables import load_table
 
 
@@ -36,3 +36,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, one document kept of each."""
+    return minhash_dedup.near_duplicates(load_table(spark, data_dir, "documents"), size=3, percent=85)

@@ -18,6 +18,7 @@ BLOCK_BYTES = 2 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 _FOLD = np.uint64(32)
+_WINDOW = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,3 +115,19 @@ def words(data: np.ndarray, bounds: np.ndarray, rule: WordRule) -> Words:
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(rule.values[data] * power, out=total[1:])
     return Words(start, end, spread((total[end] - total[start]) * inverse[start]), np.searchsorted(start, bounds))
+
+
+def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word and hash of every run of ``size`` words that lies in one text."""
+    count = len(found.hash) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    total = found.hash[:count] + np.uint64(size)
+    for k in range(1, size):
+        total *= _WINDOW
+        total += found.hash[k : k + count]
+    fits = np.ones(len(found.hash), bool)
+    for k in range(1, size):  # the last words of a text begin no window
+        fits[np.maximum(found.bounds[1:] - k, found.bounds[:-1])[found.bounds[1:] > found.bounds[:-1]]] = False
+    first = np.flatnonzero(fits[:count])
+    return first, spread(total[first])
