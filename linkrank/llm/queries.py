@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontamination, minhash_dedup
+from linkrank.llm import bpe, decontamination, embedding_dedup, minhash_dedup, secrets
 from linkrank.sources.tables import load_table
 
 
@@ -41,3 +41,22 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles, one document kept of each."""
     return minhash_dedup.near_duplicates(load_table(spark, data_dir, "documents"), size=3, percent=85)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings that point almost the same way, one embedding kept of each."""
+    return embedding_dedup.near_duplicates(load_table(spark, data_dir, "embeddings"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and all places as ``kind:start:end``."""
+    found = secrets.find_secrets(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    basic = ("assign", "access", "hex")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id",
+        *map(count, basic),
+        F.sha2(named(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
+        named(F.col("secrets")).alias("spans"),
+    )
