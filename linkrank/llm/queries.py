@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontamination, embedding_dedup, minhash_dedup, secrets
+from linkrank.llm import bpe, decontamination, embedding_dedup, language_id, minhash_dedup, secrets
 from linkrank.sources.tables import load_table
 
 
@@ -60,3 +60,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(named(F.filter("secrets", lambda s: s["kind"].isin(*basic))), 256).alias("base_sha256"),
         named(F.col("secrets")).alias("spans"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learnt from three quarters of the labelled ones.
+
+    ``held_out`` marks the remaining quarter, on which the accuracy can be measured.
+    """
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.learn(documents.where(~held_out))
+    found = language_id.identify(documents.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
