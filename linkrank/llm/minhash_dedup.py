@@ -5,9 +5,10 @@ joins one band of the first with one of the second, so b bands in each make b *
 tables from 2 * b bands: the number of MinHash values grows as the square root of
 the number of tables. Documents with equal shingle sets count as one from the start.
 
-Candidates of a table's key are first compared with one pivot. What the links found
-leave apart within a key is then compared pair by pair, so that no link is lost and
-a large group of copies costs one comparison a document and key, not one a pair.
+Documents that share keys, directly or through others, form a candidate group. Within
+a group the full shingle sets are compared, all with all, by counting common shingles in
+an inverted index; one row a linked document leaves the comparison, never the pairs. A
+large group is dealt out as pairs of parts, so no task holds more than two parts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ from linkrank.sources.workspace import Workspace
 BANDS = 12
 BAND_VALUES = 4
 
+#: Shingles that one part of the candidates holds, about.
+PART_SHINGLES = 1_500_000
+
 _DRAWN = np.random.default_rng(20_240_229).integers(0, 1 << 32, (2, 2 * BANDS * BAND_VALUES), np.uint32)
 _FACTORS, _TERMS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
 _JOIN = np.uint64(0x9E3779B97F4A7C15)
@@ -101,30 +105,60 @@ def _with_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(pack, "set binary, shingles binary")
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, classes: DataFrame, size: int, percent: int, work: Workspace, label: str) -> DataFrame:
-    """The pairs of sets (``one``, ``two``) whose similarity is ``percent`` or more, on the full sets."""
-    wanted = pairs.select(F.explode(F.array("one", "two")).alias("set")).distinct()
-    ids = classes.join(wanted, "set", "left_semi").select("id").distinct()
+def _links_in_parts(parts: pa.Table, percent: int) -> pa.Table:
+    """For every set with links in these parts: another set that they reach, the same for all of a component."""
+    inside = parts.column("low")[0].as_py() == parts.column("high")[0].as_py()
+    part = parts.column("part").to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in parts.column("shingles")]
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    holders = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[np.argsort(numbers, kind="stable")]
+    held = np.bincount(numbers, minlength=len(shingles))
+    begins = np.cumsum(held) - held
+    roots = np.arange(len(sets))
+    for one in range(len(sets)):
+        if not inside and part[one] != part[0]:
+            continue
+        own = numbers[ends[one] - sizes[one] : ends[one]]
+        own = own[held[own] > 1]
+        length = held[own]
+        places = np.arange(int(length.sum())) + np.repeat(begins[own] - np.cumsum(length) + length, length)
+        common = np.bincount(holders[places], minlength=len(sets))
+        linked = 100 * common >= percent * (sizes + sizes[one] - common)
+        if not inside:
+            linked &= part != part[one]
+        linked[one] = False
+        if linked.any():
+            joined = np.unique(np.append(roots[linked], roots[one]))
+            if len(joined) > 1:
+                roots[np.isin(roots, joined)] = joined[0]
+    rows = np.flatnonzero(roots != np.arange(len(sets)))
+    names = parts.column("set")
+    return pa.table({"set": names.take(rows), "root": names.take(roots[rows])})
+
+
+def _verified_links(documents: DataFrame, classes: DataFrame, groups: DataFrame, size: int, percent: int, work: Workspace) -> DataFrame:
+    """Links between sets of one candidate group, confirmed on the full sets; enough to connect what is linked."""
+    members = groups.select(F.col("id").alias("set"), F.col("component").alias("group"))
+    members = work.write_plain(members.union(groups.select("component", "component").distinct()), "members")
+    ids = work.write_plain(classes.join(members, "set").select("id").distinct(), "ids")
     sets = _with_sets(documents.join(ids, "id", "left_semi"), size)
-    sets = work.write_plain(sets.dropDuplicates(["set"]), f"{label}-sets")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for a, b in zip(batch.column("shingles_one"), batch.column("shingles_two")):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                total = len(a) + len(b)
-                if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-                    kept.append(False)
-                    continue
-                both = np.sort(np.concatenate((a, b)))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                kept.append(100 * common >= percent * (total - common))
-            yield batch.select(["one", "two"]).filter(pa.array(kept, pa.bool_()))
-
-    for side in ("one", "two"):
-        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
-    return work.write_plain(pairs.select("one", "two", "shingles_one", "shingles_two").mapInArrow(compare, "one binary, two binary"), label)
+    sets = work.write_plain(sets.join(members, "set").dropDuplicates(["set"]), "sets")
+
+    shingles = F.octet_length("shingles") / 8
+    totals = work.write_plain(sets.groupBy("group").agg(F.sum(shingles).alias("total")), "totals")
+    bundles = int((totals.select(F.sum("total")).first()[0] or 0) // PART_SHINGLES) + 1
+    large = totals.where(f"total > {PART_SHINGLES}").select("group", F.ceil(F.col("total") / PART_SHINGLES).alias("parts"))
+    dealt = sets.join(work.write_plain(large, "large"), "group", "left")
+    bundle = F.pmod(F.xxhash64("group"), F.lit(bundles))  # small groups are compared together
+    dealt = dealt.withColumn("bundle", F.when(F.col("parts").isNull(), bundle)).withColumn("parts", F.coalesce("parts", F.lit(1)))
+    dealt = dealt.withColumn("group", F.when(F.col("bundle").isNull(), F.col("group")))
+    dealt = dealt.withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+    found = dealt.groupBy("bundle", "group", "low", "high").applyInArrow(lambda parts: _links_in_parts(parts, percent), "set binary, root binary")
+    return work.write_plain(found, "links")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -144,36 +178,21 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_c
     known = sketches.where("set is not null and id is not null")
     first = known.groupBy("set").agg(F.min("id").alias("id"))
     classes = work.write_plain(first, "classes")
-    bands = work.write_plain(known.join(classes, ["set", "id"]).dropDuplicates(["set"]).select("set", "n_shingles", "left", "right"), "bands")
+    bands = work.write_plain(known.join(classes, ["set", "id"]).dropDuplicates(["set"]).select("set", "left", "right"), "bands")
 
-    single = bands.select("set", "n_shingles", "right", F.posexplode("left").alias("i", "band"))
+    single = bands.select("set", "right", F.posexplode("left").alias("i", "band"))
     shared = single.groupBy("i", "band").agg(F.count("*").alias("n")).where("n > 1").select("i", "band")
     shared = work.write_plain(shared, "shared")
-    crossed = single.join(shared, ["i", "band"]).select("set", "n_shingles", "i", "band", F.posexplode("right").alias("j", "other"))
-    tables = work.write_plain(crossed.select(F.xxhash64("i", "band", "j", "other").alias("key"), "set", "n_shingles"), "tables")
+    crossed = single.join(shared, ["i", "band"]).select("set", "i", "band", F.posexplode("right").alias("j", "other"))
+    tables = work.write_plain(crossed.select(F.xxhash64("i", "band", "j", "other").alias("key"), "set"), "tables")
 
     pivots = tables.groupBy("key").agg(F.min("set").alias("one"), F.count("*").alias("n")).where("n > 1").select("key", "one")
     pivots = work.write_plain(pivots, "pivots")
-    pairs = tables.join(pivots, "key").where("set <> one").select("one", F.col("set").alias("two")).distinct()
-    pairs = work.write_plain(pairs, "pairs")
-    links = _verify(pairs, chosen, classes, size, percent, work, "links")
-    parts = connected_components(links, work, "first")
+    near = tables.join(pivots, "key").where("set <> one").select("one", "set").distinct()
+    groups = connected_components(near, work, "candidates")
+    parts = connected_components(_verified_links(chosen, classes, groups, size, percent, work), work, "linked")
 
     root = F.coalesce("component", "set").alias("root")
-    placed = tables.join(pivots, "key", "left_semi").join(parts.withColumnRenamed("id", "set"), "set", "left")
-    placed = work.write_plain(placed.select("key", "set", "n_shingles", root), "placed")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
-    apart = work.write_plain(placed.join(mixed, "key", "left_semi"), "apart")
-    one, two = apart.alias("x"), apart.alias("y")
-    near = F.expr(f"x.root < y.root and 100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)")
-    rest = one.join(two, (F.col("x.key") == F.col("y.key")) & near)
-    rest = rest.select(F.least("x.set", "y.set").alias("one"), F.greatest("x.set", "y.set").alias("two")).distinct()
-    rest = work.write_plain(rest.join(pairs, ["one", "two"], "left_anti"), "rest")
-    if not rest.isEmpty():
-        more = _verify(rest, chosen, classes, size, percent, work, "more")
-        if not more.isEmpty():
-            parts = connected_components(links.union(more), work, "second")
-
     rooted = classes.join(parts.withColumnRenamed("id", "set"), "set", "left").select("set", "id", root)
     rooted = work.write_plain(rooted, "rooted")
     least = work.write_plain(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "least")
