@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontamination, embedding_dedup, language_id, minhash_dedup, secrets
+from linkrank.llm import bpe, decontamination, embedding_dedup, language_id, minhash_dedup, secrets, warc
 from linkrank.sources.tables import load_table
+from linkrank.sources.workspace import Workspace
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -72,3 +73,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.learn(documents.where(~held_out))
     found = language_id.identify(documents.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_score").alias("score"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back: size, digest, and which record revisits which."""
+    path = Workspace(spark, "archives").path("warc")
+    warc.write_archives(load_table(spark, data_dir, "pages"), path)
+    page = lambda column: F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).cast("long")
+    return warc.read_archives(spark, path).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem"
+    )
