@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontamination, embedding_dedup, language_id, minhash_dedup, secrets, warc
+from linkrank.llm import bpe, decontamination, embedding_dedup, language_id, lm_scoring, minhash_dedup, secrets, warc
 from linkrank.sources.tables import load_table
 from linkrank.sources.workspace import Workspace
 
@@ -83,3 +83,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "problem"
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document resembles those labelled as good than the whole corpus."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    good = load_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    models = lm_scoring.learn_models(documents.join(good, "doc_id", "left"), "good")
+    return lm_scoring.score_documents(documents, models)
