@@ -144,12 +144,11 @@ class LanguageModel:
 def learn(documents: DataFrame, language_column: str = "lang", text_column: str = "text") -> LanguageModel:
     """Count the n-grams of all given documents by language; rows without a text or a language teach nothing.
 
-    Each task adds up its texts before anything is sent; the model's size is fixed.
+    Each task adds up its texts before anything is sent; the model's size is fixed. Without any
+    such document the model knows no language, and every text is ``und`` to it.
     """
     chosen = documents.select(F.col(language_column).alias("language"), F.col(text_column).alias("text")).na.drop()
     languages = sorted(row[0] for row in chosen.select("language").distinct().collect())
-    if not languages:
-        raise ValueError("no document has both a text and a language")
     number = {name: k for k, name in enumerate(languages)}
     slots, scripts = (LONGEST - 1) * SLOTS, len(SCRIPTS) + 1
 
@@ -185,9 +184,12 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
     are runs of words of one language, with start and end in code points. Repeated rows are
     judged alike; columns of these names are replaced.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     names = ("language", "language_score", "language_spans")
     kept = documents.drop(*names)
+    if not model.languages:
+        spans = F.array().cast("array<struct<start: long, end: long, language: string>>")
+        return kept.select("*", *(c.alias(n) for c, n in zip((F.lit("und"), F.lit(0.0), spans), names)))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
     place = kept.columns.index(text_column)
     span = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("language", pa.string())])
 
