@@ -98,10 +98,10 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray, scripts: np.ndarray):
         self.languages = languages
-        total = counts.reshape(LONGEST - 1, SLOTS, -1).astype(np.float64)
+        total = counts.reshape(LONGEST - 1, SLOTS, len(languages)).astype(np.float64)
         share = (total + 0.5) / (total.sum(axis=1, keepdims=True) + 0.5 * SLOTS)
-        centred = np.log(share) - np.log(share.mean(axis=2, keepdims=True))
-        self.scores = np.ascontiguousarray(centred.reshape(-1, len(languages)) / (LONGEST - 1), np.float32)
+        centred = np.log(share) - np.log(share).max(axis=2, keepdims=True, initial=-np.inf)
+        self.scores = np.ascontiguousarray(centred.reshape(counts.shape) / (LONGEST - 1), np.float32)
         seen = (scripts + 1e-9) / (scripts.sum(axis=0) + 1e-9)
         self.allowed = seen >= 0.001
         self.allowed[~self.allowed.any(axis=1)] = True  # a script that no language uses rules out none
@@ -172,7 +172,7 @@ def learn(documents: DataFrame, language_column: str = "lang", text_column: str
     totals = chosen.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((slots + scripts) * len(languages), np.int64)
     counts[totals["place"].to_numpy()] = totals["n"].to_numpy()
-    counts = counts.reshape(-1, len(languages))
+    counts = counts.reshape(slots + scripts, len(languages))
     return LanguageModel(languages, counts[:slots], counts[slots:])
 
 
