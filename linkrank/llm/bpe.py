@@ -23,9 +23,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text_arrays import blocks, text_buffers
+from linkrank.llm.text_arrays import blocks, returning_memory, text_buffers
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 CACHED_LENGTH = 40
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -308,7 +308,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int], id_column: str =
                 yield pa.RecordBatch.from_arrays(columns, [id_column, "token_ids", "token_offsets"])
 
     kind = chosen.schema[0].dataType.simpleString()
-    return chosen.mapInArrow(encode, f"`{id_column}` {kind}, token_ids binary, token_offsets binary")
+    return chosen.mapInArrow(returning_memory(encode), f"`{id_column}` {kind}, token_ids binary, token_offsets binary")
 
 
 def _offsets(ids: bytes, lengths: np.ndarray) -> bytes:
@@ -328,4 +328,4 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
             texts = [tokens.decode(*(np.frombuffer(x.as_buffer(), "<u4") for x in pair)) for pair in pairs]
             yield batch.append_column("decoded", pa.array(texts, pa.binary()))
 
-    return encoded.mapInArrow(decode, f"{schema}, decoded binary")
+    return encoded.mapInArrow(returning_memory(decode), f"{schema}, decoded binary")

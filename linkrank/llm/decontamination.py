@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text_arrays import ALPHANUMERIC, Words, blocks, text_buffers, windows, words
+from linkrank.llm.text_arrays import ALPHANUMERIC, Words, blocks, returning_memory, text_buffers, windows, words
 
 WINDOW_WORDS = 10
 #: More benchmark text than this isn't broadcast; give such a benchmark in parts.
@@ -126,7 +126,7 @@ def find_passages(documents: DataFrame, passages: Passages, id_column: str = "do
 
     chosen = documents.select(F.col(id_column), F.col(text_column).alias("__text"))
     kind = chosen.schema[0].dataType.simpleString()
-    return chosen.mapInArrow(find, f"`{id_column}` {kind}, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
+    return chosen.mapInArrow(returning_memory(find), f"`{id_column}` {kind}, n_words long, n_hit long, items array<string>, spans array<struct<start: long, end: long>>")
 
 
 def remove_passages(documents: DataFrame, passages: Passages, text_column: str = "text", whole: bool = True) -> DataFrame:
@@ -155,4 +155,4 @@ def remove_passages(documents: DataFrame, passages: Passages, text_column: str =
                     texts[row] = text.decode()
                 yield rows.set_column(place, rows.schema.field(place), pa.array(texts, rows.schema.field(place).type))
 
-    return documents.mapInArrow(remove, documents.schema)
+    return documents.mapInArrow(returning_memory(remove), documents.schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text_arrays import WordRule, blocks, text_buffers, words
+from linkrank.llm.text_arrays import WordRule, blocks, returning_memory, text_buffers, words
 
 #: Longest n-gram in bytes, and the number of slots (a power of two) that share the n-grams of each length.
 LONGEST = 4
@@ -169,7 +169,7 @@ def learn(documents: DataFrame, language_column: str = "lang", text_column: str
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["place", "n"])
 
-    totals = chosen.mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    totals = chosen.mapInArrow(returning_memory(count), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((slots + scripts) * len(languages), np.int64)
     counts[totals["place"].to_numpy()] = totals["n"].to_numpy()
     counts = counts.reshape(slots + scripts, len(languages))
@@ -224,4 +224,4 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
                 yield pa.RecordBatch.from_arrays(columns, [*rows.schema.names, *names])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInArrow(judge, f"{schema}, language string, language_score double, language_spans array<struct<start: long, end: long, language: string>>")
+    return kept.mapInArrow(returning_memory(judge), f"{schema}, language string, language_score double, language_spans array<struct<start: long, end: long, language: string>>")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.components import connected_components
-from linkrank.llm.text_arrays import SPACED, blocks, text_buffers, windows, words
+from linkrank.llm.text_arrays import SPACED, blocks, returning_memory, text_buffers, windows, words
 from linkrank.sources.workspace import Workspace
 
 #: Bands in each collection, and MinHash values in a band. Two documents of similarity s meet
@@ -31,7 +31,7 @@ BANDS = 12
 BAND_VALUES = 4
 
 #: Shingles that one part of the candidates holds, about.
-PART_SHINGLES = 1_500_000
+PART_SHINGLES = 800_000
 
 _DRAWN = np.random.default_rng(20_240_229).integers(0, 1 << 32, (2, 2 * BANDS * BAND_VALUES), np.uint32)
 _FACTORS, _TERMS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
@@ -87,7 +87,7 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set", "left", "right"])
 
     kind = documents.schema[0].dataType.simpleString()
-    return documents.mapInArrow(sketch, f"id {kind}, n_shingles long, set binary, left array<long>, right array<long>")
+    return documents.mapInArrow(returning_memory(sketch), f"id {kind}, n_shingles long, set binary, left array<long>, right array<long>")
 
 
 def _with_sets(documents: DataFrame, size: int) -> DataFrame:
@@ -102,7 +102,7 @@ def _with_sets(documents: DataFrame, size: int) -> DataFrame:
                 digests = [hashlib.blake2b(s, digest_size=16).digest() for s in packed]
                 yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(packed, pa.binary())], ["set", "shingles"])
 
-    return documents.mapInArrow(pack, "set binary, shingles binary")
+    return documents.mapInArrow(returning_memory(pack), "set binary, shingles binary")
 
 
 def _links_in_parts(parts: pa.Table, percent: int) -> pa.Table:

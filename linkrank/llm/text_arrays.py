@@ -7,13 +7,15 @@ whatever the batch size; only a single text longer than a block makes a larger o
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+
+Batches = Iterator[pa.RecordBatch]
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
@@ -21,6 +23,21 @@ _FOLD = np.uint64(32)
 _WINDOW = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def returning_memory(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The function over a task's batches, giving memory that Arrow no longer uses back after each.
+
+    Python workers wait for further tasks, and would otherwise keep it from the executor.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for batch in function(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and its n + 1 bounds in them; a null text is empty."""
     column = column.cast(pa.large_string())
