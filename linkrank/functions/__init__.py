@@ -5,7 +5,6 @@ from linkrank.functions.parse import (
     node_of,
     neighbors_of,
     rank_text_to_double,
-    state_tokens,
 )
 
-__all__ = ["line_tokens", "node_of", "neighbors_of", "rank_text_to_double", "state_tokens"]
+__all__ = ["line_tokens", "node_of", "neighbors_of", "rank_text_to_double"]

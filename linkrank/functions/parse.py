@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # A finite decimal number as printed by Java, Python or by hand: optional sign,
 # digits with an optional fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def line_tokens(value: Column | str) -> Column:
@@ -31,11 +31,6 @@ def neighbors_of(tokens: Column, skip: int = 1) -> Column:
     return F.slice(tokens, skip + 1, F.greatest(F.size(tokens) - skip, F.lit(0)))
 
 
-def state_tokens(value: Column | str) -> Column:
-    """Tokens of a rank-state line ``node rank n1 n2 ...``."""
-    return line_tokens(value)
-
-
 def rank_text_to_double(text: Column) -> Column:
     """The value of a rank text, or null when it is missing or not a finite decimal number."""
     as_double = text.try_cast("double")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +10,16 @@ from pyspark.sql import functions as F
 DEGREE_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 DEGREE_ACCURACY = 10_000
 
+# Targets that the sketch of hubs counts at a time; its error is about 3.5 / HUBS_TRACKED of all links.
+HUBS_TRACKED = 20_000
+
 # Relative standard deviation of the distinct-id sketch.
 DISTINCT_RSD = 0.005
 
 
 def approx_distinct_ids(adj: DataFrame) -> DataFrame:
     """One row: approx_ids, a HyperLogLog++ estimate of the distinct heads and link targets."""
-    ids = adj.select("node").unionByName(adj.select(F.explode("neighbors").alias("node")))
+    ids = adj.select(F.explode(F.concat(F.array("node"), "neighbors")).alias("node"))
     return ids.agg(F.approx_count_distinct("node", rsd=DISTINCT_RSD).cast("double").alias("approx_ids"))
 
 
@@ -33,33 +35,15 @@ def degree_quantiles(adj: DataFrame, quantiles: tuple[float, ...] = DEGREE_QUANT
     ).select(F.col("p.quantile").alias("quantile"), F.col("p.out_degree").cast("long").alias("out_degree"))
 
 
-def hub_targets(clean: DataFrame, share: float = 0.01, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
-    """Targets receiving at least ``share`` of all links, with exact link counts.
+def hub_targets(clean: DataFrame, share: float = 0.01) -> DataFrame:
+    """Targets receiving at least ``share`` of all links, with approximate link counts: node, in_links.
 
-    A sample of about ``sample_rows`` links nominates candidates whose sampled
-    share is at least half of ``share``; there are at most ``2 / share`` of
-    them, a bounded list.  Their counts are then taken exactly over all links,
-    and those under ``share`` are left out.
+    One pass keeps a sketch of the most frequent targets. Its counts are never too small,
+    and too large by a few ten-thousandths of all links at most, so no hub is missed.
     """
-    links = clean.select("dst").persist(StorageLevel.MEMORY_AND_DISK)
-    total = links.count()
-    spark = links.sparkSession
-    if total == 0:
-        links.unpersist()
-        return spark.createDataFrame([], "node string, in_links bigint")
-    fraction = min(1.0, sample_rows / total)
-    sample = links.sample(fraction=fraction, seed=seed) if fraction < 1.0 else links
-    floor = share / 2 * fraction * total
-    candidates = [
-        row["dst"]
-        for row in sample.groupBy("dst").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") >= floor).collect()
-    ]
-    if not candidates:
-        links.unpersist()
-        return spark.createDataFrame([], "node string, in_links bigint")
-    counts = (
-        links.where(F.col("dst").isin(candidates))
-        .groupBy(F.col("dst").alias("node"))
-        .agg(F.count(F.lit(1)).alias("in_links"))
+    most = 2 * int(1 / share)  # more than can have such a share
+    top = F.expr(f"approx_top_k(dst, {most}, {HUBS_TRACKED})").alias("top")
+    found = clean.agg(F.count(F.lit(1)).alias("total"), top).select("total", F.explode("top").alias("hub"))
+    return found.where(F.col("hub.count") >= F.lit(share) * F.col("total")).select(
+        F.col("hub.item").alias("node"), F.col("hub.count").alias("in_links")
     )
-    return counts.where(F.col("in_links") >= F.lit(share * total))

@@ -46,15 +46,16 @@ def edge_heads(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def from_edges(clean: DataFrame, heads: DataFrame) -> DataFrame:
-    """Adjacency rows (node, neighbors) from links, with an empty list for nodes without links.
+def from_edges(clean: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Adjacency rows (node, neighbors) of every source and of ``nodes``, whose lists may be empty.
 
     A row's list is all its links' targets in code-point order, repeats kept.
     The list of a node is one value by definition, so its links are gathered
     in one group; the ranking itself never builds these lists.
     """
     lists = clean.groupBy(F.col("src").alias("node")).agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
-    return heads.join(lists, "node", "left").select(
+    known = nodes.select("node").where(F.col("node").isNotNull()).distinct()
+    return known.join(lists, "node", "full_outer").select(
         "node", F.coalesce("neighbors", F.array().cast("array<string>")).alias("neighbors")
     )
 
@@ -72,9 +73,9 @@ def top_in_degree(clean: DataFrame, k: int = 10) -> DataFrame:
 def edge_table_summary(edges: DataFrame, catalog: DataFrame) -> DataFrame:
     """n_nodes, total_edges, max/min/avg out-degree over catalog nodes and sources, dropped_rows."""
     clean = clean_edges(edges)
-    heads = edge_heads(clean, catalog)
     degrees = clean.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("d"))
-    per_node = heads.join(degrees, "node", "left").select(F.coalesce("d", F.lit(0)).cast("long").alias("d"))
+    known = catalog.select("node").where(F.col("node").isNotNull()).distinct()
+    per_node = known.join(degrees, "node", "full_outer").select(F.coalesce("d", F.lit(0)).cast("long").alias("d"))
     stats = per_node.agg(
         F.count(F.lit(1)).cast("long").alias("n_nodes"),
         F.sum("d").cast("long").alias("total_edges"),
@@ -119,9 +120,8 @@ def node_hosts(catalog: DataFrame) -> DataFrame:
 def host_link_flow(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Kept links counted by (src_host, dst_host); a node without a catalog host counts under null.
 
-    Both host lookups are shuffled joins; a hub target's partition is split by
-    adaptive execution's skew handling, and the final count is partially
-    aggregated per host pair.
+    Links are counted per source host and target before the target's host is looked up, so
+    that join gets a row for each host that links to a hub, not one for each link.
     """
     hosts = node_hosts(catalog)
     src_hosts = hosts.select(F.col("node").alias("src"), F.col("host").alias("src_host"))
@@ -129,7 +129,9 @@ def host_link_flow(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         clean.select("src", "dst")
         .join(src_hosts, "src", "left")
+        .groupBy("src_host", "dst")
+        .agg(F.count(F.lit(1)).alias("links"))
         .join(dst_hosts, "dst", "left")
         .groupBy("src_host", "dst_host")
-        .agg(F.count(F.lit(1)).alias("links"))
+        .agg(F.sum("links").alias("links"))
     )

@@ -95,9 +95,7 @@ def dedupe_nodes(adj: DataFrame, line_count: str | None = None) -> DataFrame:
 
 def vertices(adj: DataFrame) -> DataFrame:
     """The distinct ids that head a line or appear as a link on any line."""
-    heads = adj.select("node")
-    targets = adj.select(F.explode("neighbors").alias("node"))
-    return heads.union(targets).distinct()
+    return adj.select(F.explode(F.concat(F.array("node"), "neighbors")).alias("node")).distinct()
 
 
 def in_degrees(kept: DataFrame) -> DataFrame:
@@ -165,15 +163,3 @@ def catalog_coverage(catalog: DataFrame, adj: DataFrame) -> DataFrame:
         "node",
         F.when(F.col("in_graph").isNull(), F.lit("catalog_only")).otherwise(F.lit("graph_only")).alias("side"),
     )
-
-
-def latest_line_per_node(lines: DataFrame) -> DataFrame:
-    """The latest line of each node by (file_name, line_no): node, neighbors, line_id.
-
-    ``max`` over a struct ordered by file name then line number is algebraic, so
-    it is combined map-side like any other aggregate.
-    """
-    latest = lines.groupBy("node").agg(
-        F.max(F.struct("file_name", "line_no", "line_id", "neighbors")).alias("latest")
-    )
-    return latest.select("node", "latest.neighbors", "latest.line_id")

@@ -245,9 +245,17 @@ def prepare_graph(
 
 
 def write_observed(
-    ws: Workspace, df: DataFrame, name: str, metrics: list, columns: tuple[str, ...] | None = None
+    ws: Workspace,
+    df: DataFrame,
+    name: str,
+    metrics: list,
+    columns: tuple[str, ...] | None = None,
+    bucket_key: str | None = None,
 ) -> tuple[DataFrame, dict]:
-    """Write ``df`` (only ``columns``, if given) as a plain table; return its scan and ``metrics`` taken during the write.
+    """Write ``df`` (only ``columns``, if given); return its scan and ``metrics`` taken during the write.
+
+    With ``bucket_key`` the table is bucketed on it. A task that later reads a file of one
+    bucket and writes links bucketed on the same id then writes one file, not one a bucket.
 
     The metrics sit at the top of the written plan, so they are computed in
     the job's last stage, where Spark applies each task's update once even
@@ -256,7 +264,8 @@ def write_observed(
     """
     seen = Observation(f"{name}_{ws.token}")
     observed = df.observe(seen, *metrics)
-    table = ws.write_plain(observed.select(*columns) if columns else observed, name)
+    observed = observed.select(*columns) if columns else observed
+    table = ws.write_bucketed(observed, name, bucket_key) if bucket_key else ws.write_plain(observed, name)
     return table, dict(seen.get)
 
 
@@ -281,13 +290,15 @@ def write_kept_lines(ws: Workspace, adj: DataFrame) -> tuple[DataFrame, int, int
         "kept_lines",
         [F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"), *_link_totals(F.size("neighbors"))],
         columns=("node", "neighbors"),
+        bucket_key="node",
     )
     return kept, int(m["lines"]), int(m["total"]), int(m["top"])
 
 
 def write_saved_state(ws: Workspace, state: DataFrame) -> tuple[DataFrame, int, int]:
     """Write saved state rows (node, rank, neighbors); returns the table and their link total and maximum."""
-    saved, m = write_observed(ws, state.select("node", "rank", "neighbors"), "saved", [*_link_totals(F.size("neighbors"))])
+    totals = [*_link_totals(F.size("neighbors"))]
+    saved, m = write_observed(ws, state.select("node", "rank", "neighbors"), "saved", totals, bucket_key="node")
     return saved, int(m["total"]), int(m["top"])
 
 
@@ -300,6 +311,14 @@ def degree_totals(lines: DataFrame) -> tuple[int, int]:
     return int(row["total"]), int(row["top"])
 
 
+def graph_targets(graph: RankGraph) -> DataFrame:
+    """Every link target of a prepared graph, as ``dst`` (one row per link)."""
+    targets = graph.edges.select("dst")
+    if graph.hot_edges is not None:
+        targets = targets.unionByName(graph.hot_edges.select("dst"))
+    return targets
+
+
 def graph_shares(graph: RankGraph, state: DataFrame) -> DataFrame:
     """Per-link shares ``rank(src) / out_degree`` as (dst, share)."""
     shares = graph.edges.join(state.hint("shuffle_hash"), graph.edges.src == state.node, "inner").select(
@@ -326,7 +345,7 @@ def iterate_ranks(
     damping: float = DAMPING,
     tol: float = TOLERANCE,
     stop: str = "converged",
-    max_iter: int = MAX_ITERATIONS,
+    max_iter: int | None = MAX_ITERATIONS,
     keep: tuple[str, ...] = (),
 ) -> RankResult:
     """Iterate from ``state0`` (node, rank for every ranked id) until the stop rule holds.
@@ -334,14 +353,16 @@ def iterate_ranks(
     Stop rules: ``converged`` when every row moved less than ``tol``; ``plateau``
     when the count of such rows equals the previous iteration's (that count is 0
     before iteration 1); ``fixed`` after exactly ``max_iter`` iterations.  Every
-    rule also ends at ``max_iter``.  One row of counts per iteration reaches the
+    rule also ends at ``max_iter``, unless that is None.  One row of counts per iteration reaches the
     driver.
     """
     if stop not in STOP_RULES:
         raise ValueError(f"stop must be one of {STOP_RULES}, not {stop!r}")
     if n <= 0:
         raise ValueError("cannot rank an empty graph")
-    if max_iter < 1:
+    if max_iter is None and stop == "fixed":
+        raise ValueError("a fixed number of iterations needs max_iter")
+    if max_iter is not None and max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     state_name = "state_0"
     state = ws.write_bucketed(state0.select("node", "rank").repartition(ws.buckets, "node"), state_name, "node")
@@ -358,9 +379,9 @@ def iterate_ranks(
         return k == max_iter
 
     met = False
-    while k < max_iter and not met:
+    while (max_iter is None or k < max_iter) and not met:
         name = f"state_{k + 1}"
-        if max_iter - k >= 2:
+        if max_iter is None or max_iter - k >= 2:
             # Two iterations per written table halve the jobs and commits; the
             # middle ranks travel along so the run can still stop after the first.
             observation = Observation(f"rank_steps_{ws.token}_{k}")

@@ -61,7 +61,7 @@ def ranks_by_walks(
         delete_path(spark, ws.root)
         raise ValueError("cannot rank an empty adjacency input")
     graph = r.prepare_graph(ws, g.edge_list(kept).select("src", "dst", "out_degree"), n_edges, hot_degree, max_degree)
-    ids = r.initial_state(kept.select("node"), _targets(graph), n).select("node")
+    ids = r.initial_state(kept.select("node"), r.graph_targets(graph), n).select("node")
     walkers = ws.write_bucketed(
         ids.select("node", F.lit(walks_per_node).cast("long").alias("walkers")).repartition(ws.buckets, "node"),
         "walkers_0",
@@ -91,13 +91,6 @@ def ranks_by_walks(
     return visits.select("node", (F.col("visits") * F.lit(scale)).alias("rank"), F.col("visits").cast("long"))
 
 
-def _targets(graph: r.RankGraph) -> DataFrame:
-    targets = graph.edges.select("dst")
-    if graph.hot_edges is not None:
-        targets = targets.unionByName(graph.hot_edges.select("dst"))
-    return targets
-
-
 def _links_with_walkers(graph: r.RankGraph, walkers: DataFrame) -> DataFrame:
     """(dst, walkers at the source, out_degree) for every link whose source holds walkers."""
     normal = graph.edges.join(walkers.hint("shuffle_hash"), graph.edges.src == walkers.node).select(

@@ -17,14 +17,16 @@ def export_adjacency(
 ) -> DataFrame:
     """Write one adjacency line per node under ``out/lines``; returns node, neighbors, line.
 
-    Links touching an id that cannot be written, and such nodes themselves,
-    are set aside under ``out/set_aside`` and counted in no line.
+    Ids that cannot be written are set aside: links touching one under ``out/set_aside``,
+    such nodes themselves under ``out/set_aside_nodes``. A writable source keeps its row, also
+    if none of its links can be written.
     """
+    unwritable = F.col("node").rlike(UNWRITABLE_ID)
     bad_link = F.col("src").rlike(UNWRITABLE_ID) | F.col("dst").rlike(UNWRITABLE_ID)
     clean.where(bad_link).write.mode(mode).parquet(f"{out}/set_aside")
-    links = clean.where(~bad_link)
-    heads = edge_heads(links, catalog).where(~F.col("node").rlike(UNWRITABLE_ID))
-    rows = from_edges(links, heads).select(
+    heads = edge_heads(clean, catalog)
+    heads.where(unwritable).write.mode(mode).parquet(f"{out}/set_aside_nodes")
+    rows = from_edges(clean.where(~bad_link), heads.where(~unwritable)).select(
         "node", "neighbors", F.concat_ws(" ", F.array("node"), F.col("neighbors")).alias("line")
     )
     path = f"{out}/table"

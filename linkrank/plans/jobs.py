@@ -310,8 +310,7 @@ def _clean_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def from_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adjacency rows from the cleaned edge table and the catalog."""
-    clean = _clean_edges(spark, data_dir)
-    return e.from_edges(clean, e.edge_heads(clean, tables.node_catalog(spark, data_dir)))
+    return e.from_edges(_clean_edges(spark, data_dir), tables.node_catalog(spark, data_dir))
 
 
 def export_adjacency_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,9 +345,8 @@ def rank_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_link_edges_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest converged ranks over the edge table."""
-    clean = _clean_edges(spark, data_dir)
-    heads = e.edge_heads(clean, tables.node_catalog(spark, data_dir))
-    return r.top_ranks(ranking.rank_edge_rows(spark, clean, heads).ranks, 10)
+    edges, catalog = tables.link_edges(spark, data_dir), tables.node_catalog(spark, data_dir)
+    return r.top_ranks(ranking.rank_edge_table(spark, edges, catalog).ranks, 10)
 
 
 def rank_edges_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -356,9 +354,7 @@ def rank_edges_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     moment = F.lit(as_of)
     edges = tables.link_edges(spark, data_dir).where(F.col("discovered_at") < moment)
     catalog = tables.node_catalog(spark, data_dir).where(F.col("first_seen") < moment)
-    clean = e.clean_edges(edges)
-    heads = e.edge_heads(clean, catalog)
-    return ranking.rank_edge_rows(spark, clean, heads).ranks.select("node", "rank")
+    return ranking.rank_edge_table(spark, edges, catalog).ranks.select("node", "rank")
 
 
 def rank_warm_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -371,17 +367,13 @@ def rank_warm_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     settles fast), a warm start can take more iterations.
     """
     previous = rank_edges_as_of(spark, data_dir, as_of)
-    clean = _clean_edges(spark, data_dir)
-    heads = e.edge_heads(clean, tables.node_catalog(spark, data_dir))
-    return ranking.rank_edge_rows(spark, clean, heads, start=previous).ranks.select("node", "rank")
+    edges, catalog = tables.link_edges(spark, data_dir), tables.node_catalog(spark, data_dir)
+    return ranking.rank_edge_table(spark, edges, catalog, start=previous).ranks.select("node", "rank")
 
 
 def merge_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the records into an edge table keyed by edge_id; a second merge adds nothing."""
-    path = _out(spark, "edge-table")
-    incoming = tables.link_edges(spark, data_dir)
-    merge_edges(spark, path, incoming)
-    return merge_edges(spark, path, incoming)
+    """Merge the records into an edge table keyed by edge_id."""
+    return merge_edges(spark, _out(spark, "edge-table"), tables.link_edges(spark, data_dir))
 
 
 # Saved states -----------------------------------------------------------------

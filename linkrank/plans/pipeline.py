@@ -22,16 +22,20 @@ from linkrank.sources.workspace import path_exists
 
 @dataclass
 class RunResult:
-    """Everything a run produces: summaries, ranks (node, rank), iterations, top list, reports, state."""
+    """Everything a run produces: summaries, ranks (node, rank), iterations, top list, reports, state.
 
-    n_nodes: DataFrame
-    degrees: DataFrame
+    ``rule_met`` is false if the iteration limit ended the run before its stop rule held.
+    """
+
+    n_nodes: DataFrame | None
+    degrees: DataFrame | None
     ranks: DataFrame
     iterations: int
     top: DataFrame
     reports: DataFrame | None
     state: DataFrame | None
     trace: list
+    rule_met: bool = True
 
 
 def _refuse_existing(spark: SparkSession, out: str, mode: str) -> None:
@@ -62,7 +66,12 @@ def run_lines(
         n_nodes = g.node_count(adj)
         degrees = g.degree_stats(adj, clamp_min=compat)
         result = ranking.rank_lines(
-            spark, adj, n, stop="plateau" if compat else "converged", hot_degree=hot_degree
+            spark,
+            adj,
+            n,
+            stop="plateau" if compat else "converged",
+            max_iter=None if compat else r.MAX_ITERATIONS,
+            hot_degree=hot_degree,
         )
         top = r.top_ranks(result.ranks, 10, extra_tie=compat)
         reports = sinks.write_reports(n_nodes, degrees, top, f"{out}/result", mode)
@@ -70,7 +79,7 @@ def run_lines(
     finally:
         adj.unpersist()
     ranks = result.ranks.select("node", "rank")
-    return RunResult(n_nodes, degrees, ranks, result.iterations, top, reports, state, result.trace)
+    return RunResult(n_nodes, degrees, ranks, result.iterations, top, reports, state, result.trace, result.rule_met)
 
 
 def run_edges(
@@ -88,16 +97,12 @@ def run_edges(
     """
     _refuse_existing(spark, out, mode)
     e.quarantined_edges(edges).write.mode(mode).parquet(f"{out}/quarantine")
-    clean = e.clean_edges(edges)
-    heads = e.edge_heads(clean, catalog)
-    result = ranking.rank_edge_rows(spark, clean, heads, hot_degree=hot_degree)
+    result = ranking.rank_edge_table(spark, edges, catalog, hot_degree=hot_degree)
     ranks = result.ranks.select("node", "rank")
     ranks.write.mode(mode).parquet(f"{out}/ranks")
     top = r.top_ranks(ranks, 10)
     sinks.write_lines(
         top.selectExpr("concat_ws('\t', node, cast(rank as string)) AS line"), "line", f"{out}/top", mode
     )
-    return RunResult(
-        heads.agg({"*": "count"}), e.edge_table_summary(edges, catalog), spark.read.parquet(f"{out}/ranks"),
-        result.iterations, top, None, None, result.trace,
-    )
+    written = spark.read.parquet(f"{out}/ranks")
+    return RunResult(None, None, written, result.iterations, top, None, None, result.trace, result.rule_met)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
+from linkrank.operators.edges import clean_edges, edge_heads
 from linkrank.sources.workspace import Workspace, delete_path
 
 
@@ -28,7 +29,7 @@ def rank_lines(
     damping: float = r.DAMPING,
     tol: float = r.TOLERANCE,
     stop: str = "converged",
-    max_iter: int = r.MAX_ITERATIONS,
+    max_iter: int | None = r.MAX_ITERATIONS,
     hot_degree: int | None = None,
 ) -> r.RankResult:
     """Rank the nodes of parsed adjacency lines (node, neighbors).
@@ -45,20 +46,12 @@ def rank_lines(
         raise ValueError("cannot rank an empty adjacency input")
     links = g.edge_list(kept).select("src", "dst", "out_degree")
     graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
-    state0 = r.initial_state(kept.select("node"), graph_targets(graph), n)
+    state0 = r.initial_state(kept.select("node"), r.graph_targets(graph), n)
     result = r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter, keep=("kept_lines",))
     result.kept = ws.scan("kept_lines")
     return result
 
 
-def graph_targets(graph: r.RankGraph) -> DataFrame:
-    """Every link target of a prepared graph, as ``dst`` (one row per link)."""
-    targets = graph.edges.select("dst")
-    if graph.hot_edges is not None:
-        targets = targets.unionByName(graph.hot_edges.select("dst"))
-    return targets
-
-
 def prepare_edge_rows(ws: Workspace, links: DataFrame, hot_degree: int | None = None) -> r.RankGraph:
     """Links (src, dst) with each source's link count, laid out for iteration.
 
@@ -89,6 +82,19 @@ def prepare_edge_rows(ws: Workspace, links: DataFrame, hot_degree: int | None =
     return r.RankGraph(edges, hot_edges, hot_nodes, n_edges, threshold)
 
 
+def rank_edge_table(spark: SparkSession, edges: DataFrame, catalog: DataFrame, **options) -> r.RankResult:
+    """Rank loaded link records with the catalog's nodes; ``options`` are those of ``rank_edge_rows``.
+
+    The records are cleaned once, into a table that heads, degrees and links are read from.
+    """
+    ws = Workspace(spark, "clean")
+    try:
+        clean = ws.write_plain(clean_edges(edges).select("src", "dst"), "links")
+        return rank_edge_rows(spark, clean, edge_heads(clean, catalog), **options)
+    finally:
+        ws.release()
+
+
 def rank_edge_rows(
     spark: SparkSession,
     links: DataFrame,
@@ -96,7 +102,7 @@ def rank_edge_rows(
     damping: float = r.DAMPING,
     tol: float = r.TOLERANCE,
     stop: str = "converged",
-    max_iter: int = r.MAX_ITERATIONS,
+    max_iter: int | None = r.MAX_ITERATIONS,
     hot_degree: int | None = None,
     start: DataFrame | None = None,
 ) -> r.RankResult:
@@ -113,7 +119,7 @@ def rank_edge_rows(
         delete_path(spark, ws.root)
         raise ValueError("cannot rank a graph without nodes")
     graph = prepare_edge_rows(ws, links.select("src", "dst"), hot_degree)
-    state0 = r.initial_state(head_ids, graph_targets(graph), n)
+    state0 = r.initial_state(head_ids, r.graph_targets(graph), n)
     if start is not None:
         state0 = r.warm_state(state0, start)
     return r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter)
@@ -126,7 +132,7 @@ def rank_from_state(
     damping: float = r.DAMPING,
     tol: float = r.TOLERANCE,
     stop: str = "converged",
-    max_iter: int = r.MAX_ITERATIONS,
+    max_iter: int | None = r.MAX_ITERATIONS,
     hot_degree: int | None = None,
 ) -> r.RankResult:
     """Continue a run from saved state rows (node, rank, neighbors), one row per node.
@@ -141,10 +147,10 @@ def rank_from_state(
     links = g.edge_list(saved).select("src", "dst", "out_degree")
     graph = r.prepare_graph(ws, links, n_edges, hot_degree, max_degree)
     both = saved.select("node", "rank").unionByName(
-        graph_targets(graph).select(F.col("dst").alias("node"), F.lit(0.0).alias("rank"))
+        r.graph_targets(graph).select(F.col("dst").alias("node"), F.lit(None).cast("double").alias("rank"))
     )
-    # A saved node keeps its saved rank; a target-only id starts at 0.
-    state0 = both.groupBy("node").agg(F.max("rank").alias("rank"))
+    # A saved node keeps its saved rank, also a negative one; a target-only id starts at 0.
+    state0 = both.groupBy("node").agg(F.coalesce(F.max("rank"), F.lit(0.0)).alias("rank"))
     result = r.iterate_ranks(spark, graph, state0, n, ws, damping, tol, stop, max_iter, keep=("saved",))
     result.kept = ws.scan("saved")
     return result

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators.edges import merge_by_edge_id
-from linkrank.operators.graph import latest_line_per_node
 from linkrank.sources.workspace import path_exists
 
 EDGE_COLUMNS = ("edge_id", "src", "dst", "discovered_at", "loaded_at")
@@ -62,6 +61,3 @@ def upsert_latest_lines(spark: SparkSession, root: str, lines: DataFrame) -> Dat
     target = f"{root}/version={(versions[-1] + 1) if versions else 0}"
     latest.write.parquet(target)
     return spark.read.parquet(target).select("node", "neighbors", "line_id")
-
-
-__all__ = ["merge_edges", "upsert_latest_lines", "latest_line_per_node"]

@@ -39,6 +39,7 @@ class Workspace:
         self.root = f"{(root or checkpoint_root(spark)).rstrip('/')}/linkrank-{label}-{self.token}"
         self.buckets = shuffle_partitions(spark)
         self._tables: dict[str, str] = {}
+        self._plain: set[str] = set()
 
     def path(self, name: str) -> str:
         """The folder of the table or output ``name`` inside this workspace."""
@@ -63,6 +64,7 @@ class Workspace:
     def write_plain(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet and return a scan of it."""
         df.write.mode("overwrite").parquet(self.path(name))
+        self._plain.add(name)
         return self.spark.read.parquet(self.path(name))
 
     def scan(self, name: str) -> DataFrame:
@@ -71,6 +73,7 @@ class Workspace:
 
     def drop(self, name: str, keep_files: bool = False) -> None:
         """Forget the table ``name``; delete its files unless ``keep_files``."""
+        self._plain.discard(name)
         table = self._tables.pop(name, None)
         if table is not None:
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -79,7 +82,7 @@ class Workspace:
 
     def release(self, keep: tuple[str, ...] = ()) -> None:
         """Drop every catalog entry; delete the files of tables not listed in ``keep``."""
-        for name in list(self._tables):
+        for name in [*self._tables, *self._plain]:
             self.drop(name, keep_files=name in keep)
 
 

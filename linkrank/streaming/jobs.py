@@ -144,9 +144,7 @@ def refresh_ranks(records: DataFrame, catalog: DataFrame, out: str) -> None:
     """
 
     def publish(spark: SparkSession, batch_id: int) -> None:
-        clean = e.clean_edges(spark.read.parquet(f"{out}/edges"))
-        heads = e.edge_heads(clean, catalog)
-        result = ranking.rank_edge_rows(spark, clean, heads)
+        result = ranking.rank_edge_table(spark, spark.read.parquet(f"{out}/edges"), catalog)
         result.ranks.select("node", "rank").write.mode("overwrite").parquet(f"{out}/ranks/version={batch_id}")
 
     merge_records(records, f"{out}/edges", f"{out}/_checkpoint", after_batch=publish)
