@@ -4,6 +4,9 @@ Both models are n-gram models over the same vocabulary, the 256 byte values, wit
 orders and smoothing; the target's counts come from chosen documents, the background's from
 all of them. A document's score is the mean difference of the two models' losses over its
 bytes: above zero, it resembles the target more than the corpus does.
+
+The corpus is split in two by a hash of the text, and each half is scored by models of the
+other. So no document is judged by counts of its own, nor by those of its exact copies.
 """
 
 from __future__ import annotations
@@ -12,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.text_arrays import blocks, text_buffers
+from linkrank.llm.text_arrays import blocks, returning_memory, text_buffers
 
 #: Bytes in the longest n-gram, and slots (a power of two) that the n-grams of one length share.
 ORDER = 5
@@ -64,36 +68,44 @@ class LanguageModels:
         return total[begins + np.diff(bounds)] - total[begins]
 
 
-def learn_models(documents: DataFrame, target_column: str, text_column: str = "text") -> LanguageModels:
+def _half(text_column: str) -> Column:
+    return F.pmod(F.xxhash64(text_column), F.lit(2)).cast("int")
+
+
+def learn_models(documents: DataFrame, target_column: str, text_column: str = "text") -> list[LanguageModels]:
     """Count the n-grams of all documents, and of those whose ``target_column`` is true.
 
-    Every task sends the counts of the n-grams it met, once each; the models' size is fixed.
+    The first pair of models is for documents of the first half and knows the second, the
+    other one the reverse. Every task sends the counts of the n-grams it met, once each; the
+    models' size is fixed.
     """
-    chosen = documents.select(F.coalesce(F.col(target_column), F.lit(False)).alias("target"), F.col(text_column).alias("text"))
+    target = F.coalesce(F.col(target_column).cast("int"), F.lit(0))
+    chosen = documents.select((2 * _half(text_column) + target).alias("cell"), F.col(text_column).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, ORDER, 1 << SLOT_BITS), np.int64)
+        counts = np.zeros((4, ORDER, 1 << SLOT_BITS), np.int32)
         for batch in batches:
-            for kind, rows in enumerate((batch.filter(batch.column(0)), batch)):
-                data, bounds = text_buffers(rows.column(1))
+            for cell in range(4):
+                data, bounds = text_buffers(batch.filter(pc.equal(batch.column(0), cell)).column(1))
                 for first, end in blocks(bounds):
                     padded, begins = _padded(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
                     own = np.ones(len(padded), bool)
                     own[(begins[:, None] - np.arange(1, ORDER + 1)).ravel()] = False
                     for size in range(1, ORDER + 1):
-                        counts[kind, size - 1] += np.bincount(_slots(padded, size)[own], minlength=1 << SLOT_BITS)
-        target, background = counts.reshape(2, -1)
-        used = np.flatnonzero(background)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, target[used], background[used])], ["place", "target", "background"])
+                        counts[cell, size - 1] += np.bincount(_slots(padded, size)[own], minlength=1 << SLOT_BITS).astype(np.int32)
+        counts = counts.reshape(-1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(counts[used], pa.int64())], ["place", "n"])
 
-    sums = [F.sum(c).alias(c) for c in ("target", "background")]
-    found = chosen.mapInArrow(count, "place long, target long, background long").groupBy("place").agg(*sums).toArrow()
-    counts = np.zeros((ORDER << SLOT_BITS, 2), np.int64)
-    counts[found["place"].to_numpy()] = np.column_stack([found[c].to_numpy() for c in ("target", "background")])
-    return LanguageModels(counts.reshape(ORDER, -1, 2))
+    found = chosen.mapInArrow(returning_memory(count), "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(4 * ORDER << SLOT_BITS, np.float32)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    rest, good = np.moveaxis(counts.reshape(2, 2, ORDER, -1), 1, 0)
+    both = np.stack((good, good + rest), axis=-1)
+    return [LanguageModels(both[1]), LanguageModels(both[0])]
 
 
-def score_documents(documents: DataFrame, models: LanguageModels, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_documents(documents: DataFrame, models: list[LanguageModels], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: its id, ``n_tokens``, ``loss_target``, ``loss_background`` and ``score``.
 
     Losses are means in nats a token, and the score is the background's less the target's. A
@@ -101,17 +113,19 @@ def score_documents(documents: DataFrame, models: LanguageModels, id_column: str
     other columns are left out, whatever their names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(models)
-    chosen = documents.select(F.col(id_column), F.col(text_column).alias("__text"))
+    chosen = documents.select(F.col(id_column), _half(text_column).alias("__half"), F.col(text_column).alias("__text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = text_buffers(batch.column(1))
-            sizes, losses = np.diff(bounds), np.zeros((len(bounds) - 1, 2))
-            for first, end in blocks(bounds, 1 << 20):
-                losses[first:end] = shared.value.losses(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
-            losses /= np.maximum(sizes, 1)[:, None]
-            columns = [losses[:, 0], losses[:, 1], losses[:, 1] - losses[:, 0]]
-            columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.float64(), mask=sizes == 0) for c in columns)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], [id_column, "n_tokens", "loss_target", "loss_background", "score"])
-
-    return chosen.mapInArrow(score, f"`{id_column}` {chosen.schema[0].dataType.simpleString()}, {SCORE_SCHEMA}")
+            for half, models in enumerate(shared.value):
+                rows = batch.filter(pc.equal(batch.column(1), half))
+                data, bounds = text_buffers(rows.column(2))
+                sizes, losses = np.diff(bounds), np.zeros((rows.num_rows, 2))
+                for first, end in blocks(bounds):
+                    losses[first:end] = models.losses(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
+                losses /= np.maximum(sizes, 1)[:, None]
+                columns = [losses[:, 0], losses[:, 1], losses[:, 1] - losses[:, 0]]
+                columns = [pa.array(sizes, pa.int64()), *(pa.array(c, pa.float64(), mask=sizes == 0) for c in columns)]
+                yield pa.RecordBatch.from_arrays([rows.column(0), *columns], [id_column, "n_tokens", "loss_target", "loss_background", "score"])
+
+    return chosen.mapInArrow(returning_memory(score), f"`{id_column}` {chosen.schema[0].dataType.simpleString()}, {SCORE_SCHEMA}")

@@ -89,5 +89,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more every document resembles those labelled as good than the whole corpus."""
     documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
     good = load_table(spark, data_dir, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    models = lm_scoring.learn_models(documents.join(good, "doc_id", "left"), "good")
+    marked = documents.join(good.hint("merge"), "doc_id", "left")  # the labels grow with the documents
+    models = lm_scoring.learn_models(marked, "good")
     return lm_scoring.score_documents(documents, models)

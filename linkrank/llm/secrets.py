@@ -93,9 +93,9 @@ def trigram_query(pattern: str) -> set[frozenset[str]] | None:
 
 def trigram_index(documents: DataFrame, trigrams: list[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Postings: the number of a trigram in the list, and the id of a document whose text holds it in any case."""
-    low = F.lower(F.col(text_column))
-    held = F.array(*(F.when(F.contains(low, F.lit(t)), F.lit(k)) for k, t in enumerate(trigrams)))
-    postings = documents.select(F.explode(F.array_compact(held)).alias("trigram"), F.col(id_column).alias("id"))
+    lowered = documents.select(F.col(id_column).alias("id"), F.lower(F.col(text_column)).alias("low"))
+    held = F.array(*(F.when(F.contains("low", F.lit(t)), F.lit(k)) for k, t in enumerate(trigrams)))
+    postings = lowered.select(F.explode(F.array_compact(held)).alias("trigram"), "id")
     return postings.sortWithinPartitions("trigram")
 
 
