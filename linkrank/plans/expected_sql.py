@@ -418,3 +418,70 @@ SELECT hs.host AS src_host, hd.host AS dst_host, CAST(count(*) AS BIGINT) AS lin
 FROM clean LEFT JOIN h hs ON hs.node = clean.src LEFT JOIN h hd ON hd.node = clean.dst
 GROUP BY 1, 2"""
 )
+
+_HOSTS = "h AS (SELECT node, min(lower(host)) AS host FROM node_catalog WHERE host IS NOT NULL GROUP BY node)"
+
+RANK_HOSTS = (
+    "WITH RECURSIVE "
+    + _CLEAN
+    + ","
+    + _HOSTS
+    + ","
+    + _iterate(
+        heads="SELECT host AS node FROM h",
+        edges="""SELECT hs.host AS src, hd.host AS dst, count(*) OVER (PARTITION BY hs.host) AS deg
+   FROM clean JOIN h hs ON hs.node = clean.src JOIN h hd ON hd.node = clean.dst""",
+        n="SELECT CAST(count(DISTINCT host) AS DOUBLE) AS n FROM h",
+        start="SELECT DISTINCT 0, host, 1e0 / n FROM h, n",
+        bound=200,
+    )
+    + _CONVERGED
+    + "\nSELECT node AS host, r AS rank FROM it JOIN stop USING (k)"
+)
+
+EXPLAIN_RANKS = (
+    _lines_ranking(200)
+    + _CONVERGED
+    + ","
+    + _HOSTS
+    + """,
+fin AS (SELECT node, r AS rank, prev FROM lagged JOIN stop USING (k)),
+passed AS (SELECT e.dst AS node, e.src, sum(0.85e0 * fin.prev / e.deg) AS share FROM e JOIN fin ON fin.node = e.src GROUP BY ALL),
+judged AS (SELECT p.*, p.src = p.node OR coalesce(hs.host = hd.host, false) AS near
+           FROM passed p LEFT JOIN h hs ON hs.node = p.src LEFT JOIN h hd ON hd.node = p.node)
+SELECT fin.node, fin.rank, coalesce(sum(share) FILTER (WHERE near), 0e0) AS same_host,
+       coalesce(sum(share) FILTER (WHERE NOT near), 0e0) AS elsewhere, CAST(count(src) AS BIGINT) AS linking_ids,
+       coalesce(max(share), 0e0) AS largest
+FROM fin LEFT JOIN judged USING (node) GROUP BY fin.node, fin.rank"""
+)
+
+REPAIR_LINK_LINES = r"""
+WITH t AS (SELECT line_id, file_name, line_no, trim(regexp_replace(value, '[ \t\r]+', ' ', 'g'), ' ') AS value FROM link_lines)
+SELECT * FROM t WHERE value <> '' AND NOT starts_with(value, '#')"""
+
+REFRESH_NODE_CATALOG = (
+    "WITH "
+    + _CLEAN
+    + """,
+both_ AS (SELECT node, lower(host) AS host, first_seen FROM node_catalog WHERE node IS NOT NULL
+          UNION ALL SELECT src, NULL, discovered_at FROM clean)
+SELECT node, min(host) AS host, min(first_seen) AS first_seen FROM both_ GROUP BY node"""
+)
+
+BACKLINK_INDEX = (
+    "WITH "
+    + _CLEAN
+    + """
+SELECT dst AS node, src AS linked_from, CAST(count(*) AS BIGINT) AS links, min(discovered_at) AS first_found,
+       max(discovered_at) AS last_found FROM clean GROUP BY dst, src"""
+)
+
+EXPORT_NUMBERED_GRAPH = (
+    "WITH "
+    + _CLEAN
+    + """,
+ids AS (SELECT node FROM node_catalog WHERE node IS NOT NULL UNION SELECT src FROM clean UNION SELECT dst FROM clean),
+no AS (SELECT node, row_number() OVER (ORDER BY node) - 1 AS no FROM ids)
+SELECT s.no AS src_no, d.no AS dst_no, CAST(count(*) AS BIGINT) AS links
+FROM clean JOIN no s ON s.node = clean.src JOIN no d ON d.node = clean.dst GROUP BY 1, 2"""
+)

@@ -20,7 +20,8 @@ from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 from linkrank.operators import state as st
 from linkrank.operators import walks
-from linkrank.plans import pipeline, ranking
+from linkrank.operators.explain import explain_ranks as explain
+from linkrank.plans import pipeline, publish, ranking
 from linkrank.plans.export import export_adjacency
 from linkrank.plans.resume import resume
 from linkrank.plans.tables_merge import merge_edges, upsert_latest_lines
@@ -301,6 +302,17 @@ def host_rank_share(ranks: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def explain_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converged ranks with what comes from a node's own host, from elsewhere and from its strongest linking node."""
+    result = _run(spark, data_dir, "converged")
+    return explain(result.ranks, result.kept, e.node_hosts(tables.node_catalog(spark, data_dir)))
+
+
+def repair_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the adjacency text anew with clean spacing; blank lines and comments are set aside."""
+    return publish.repair_lines(tables.link_lines(spark, data_dir), _out(spark, "repaired"))
+
+
 # Edge table -------------------------------------------------------------------
 
 
@@ -371,6 +383,39 @@ def rank_warm_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return ranking.rank_edge_table(spark, edges, catalog, start=previous).ranks.select("node", "rank")
 
 
+def _edge_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return tables.link_edges(spark, data_dir), tables.node_catalog(spark, data_dir)
+
+
+def rank_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converged ranks of whole hosts by the links between their nodes; also written as a table."""
+    ranks = ranking.rank_host_graph(spark, *_edge_tables(spark, data_dir)).ranks
+    path = _out(spark, "host-ranks")
+    ranks.select(F.col("node").alias("host"), "rank").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def link_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The island of every id: the ids that links join to it, named by the least of them, and their number."""
+    return publish.write_islands(*_edge_tables(spark, data_dir), _out(spark, "islands"))
+
+
+def backlink_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every linked-to id, who links to it, how often, since when and when last."""
+    return publish.write_backlinks(tables.link_edges(spark, data_dir), _out(spark, "backlinks"))
+
+
+def export_numbered_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The link graph with numbers in place of ids, as graph tools load it."""
+    return publish.write_numbered_graph(*_edge_tables(spark, data_dir), _out(spark, "numbered"))
+
+
+def refresh_node_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The node catalog with the linking nodes that it lacked, one row per node."""
+    edges, catalog = _edge_tables(spark, data_dir)
+    return publish.refresh_catalog(catalog, edges, _out(spark, "catalog"))
+
+
 def merge_link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the records into an edge table keyed by edge_id."""
     return merge_edges(spark, _out(spark, "edge-table"), tables.link_edges(spark, data_dir))

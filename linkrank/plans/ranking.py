@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
-from linkrank.operators.edges import clean_edges, edge_heads
+from linkrank.operators.edges import clean_edges, edge_heads, host_link_flow, node_hosts
 from linkrank.sources.workspace import Workspace, delete_path
 
 
@@ -55,29 +55,33 @@ def rank_lines(
 def prepare_edge_rows(ws: Workspace, links: DataFrame, hot_degree: int | None = None) -> r.RankGraph:
     """Links (src, dst) with each source's link count, laid out for iteration.
 
-    Degrees are counted with map-side partial aggregation.  Hot sources (at
+    A column ``links``, if there is one, says how many links a row stands for. The row's
+    ``out_degree`` is then the source's link count over that number.  Degrees are counted with map-side partial aggregation.  Hot sources (at
     least the hot threshold of links, so at most ``n_edges / threshold`` of
     them) are found from the degrees and split off with a broadcast join
     before the shuffle on ``src``, so that shuffle never holds a hot source.
     """
+    weighted = "links" in links.columns
+    n_links = F.sum("links") if weighted else F.count(F.lit(1))
     degrees, totals = r.write_observed(
         ws,
-        links.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")),
+        links.groupBy("src").agg(F.count(F.lit(1)).alias("n_rows"), n_links.alias("n_links")),
         "degrees",
-        [F.coalesce(F.sum("out_degree"), F.lit(0)).alias("total"), F.coalesce(F.max("out_degree"), F.lit(0)).alias("top")],
+        [F.coalesce(F.sum("n_rows"), F.lit(0)).alias("total"), F.coalesce(F.max("n_rows"), F.lit(0)).alias("top")],
     )
+    columns = ["src", "dst", (F.col("n_links") / F.col("links") if weighted else F.col("n_links")).alias("out_degree")]
     n_edges = int(totals["total"])
     threshold = r.hot_threshold(n_edges, ws.buckets, hot_degree)
-    normal_degrees = degrees.where(F.col("out_degree") < threshold)
+    normal_degrees = degrees.where(F.col("n_rows") < threshold)
     if int(totals["top"]) < threshold:
-        normal = links.join(degrees, "src")
+        normal = links.join(degrees, "src").select(*columns)
         return r.RankGraph(ws.write_bucketed(normal, "edges", "src"), None, None, n_edges, threshold)
-    hot_degrees = ws.write_plain(degrees.where(F.col("out_degree") >= threshold), "hot_degrees")
+    hot_degrees = ws.write_plain(degrees.where(F.col("n_rows") >= threshold), "hot_degrees")
     hot = F.broadcast(hot_degrees)
     hot_links = links.join(hot, "src")
     normal = links.join(hot.select("src"), "src", "left_anti").join(normal_degrees, "src")
-    edges = ws.write_bucketed(normal.select("src", "dst", "out_degree"), "edges", "src")
-    hot_edges = ws.write_plain(hot_links.select("src", "dst", "out_degree").repartition(ws.buckets), "hot_edges")
+    edges = ws.write_bucketed(normal.select(*columns), "edges", "src")
+    hot_edges = ws.write_plain(hot_links.select(*columns).repartition(ws.buckets), "hot_edges")
     hot_nodes = hot_degrees.select(F.col("src").alias("node"))
     return r.RankGraph(edges, hot_edges, hot_nodes, n_edges, threshold)
 
@@ -95,6 +99,21 @@ def rank_edge_table(spark: SparkSession, edges: DataFrame, catalog: DataFrame, *
         ws.release()
 
 
+def rank_host_graph(spark: SparkSession, edges: DataFrame, catalog: DataFrame, **options) -> r.RankResult:
+    """Rank the catalog's hosts by the links between their nodes; ``options`` are those of ``rank_edge_rows``.
+
+    Links of ids without a host don't count, those within a host do. The loop gets one row
+    for each pair of linked hosts.
+    """
+    ws = Workspace(spark, "hosts")
+    try:
+        flow = host_link_flow(clean_edges(edges), catalog).where("src_host is not null and dst_host is not null")
+        links = ws.write_plain(flow.select(F.col("src_host").alias("src"), F.col("dst_host").alias("dst"), "links"), "links")
+        return rank_edge_rows(spark, links, node_hosts(catalog).select(F.col("host").alias("node")), **options)
+    finally:
+        ws.release()
+
+
 def rank_edge_rows(
     spark: SparkSession,
     links: DataFrame,
@@ -106,7 +125,7 @@ def rank_edge_rows(
     hot_degree: int | None = None,
     start: DataFrame | None = None,
 ) -> r.RankResult:
-    """Rank a graph given as link rows (src, dst) and head ids (node).
+    """Rank a graph given as link rows (src, dst; with ``links``, for so many each) and head ids (node).
 
     N is the number of distinct heads; every source should be among them.
     ``start`` (node, rank), when given, holds earlier ranks to start from
@@ -118,7 +137,7 @@ def rank_edge_rows(
     if n <= 0:
         delete_path(spark, ws.root)
         raise ValueError("cannot rank a graph without nodes")
-    graph = prepare_edge_rows(ws, links.select("src", "dst"), hot_degree)
+    graph = prepare_edge_rows(ws, links.select(*(c for c in ("src", "dst", "links") if c in links.columns)), hot_degree)
     state0 = r.initial_state(head_ids, r.graph_targets(graph), n)
     if start is not None:
         state0 = r.warm_state(state0, start)

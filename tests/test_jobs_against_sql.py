@@ -41,6 +41,10 @@ QUICK = [
     (jobs.host_link_flow, sql.HOST_LINK_FLOW),
     (jobs.edge_table_summary, sql.EDGE_TABLE_SUMMARY),
     (jobs.merge_link_edges, sql.MERGE_LINK_EDGES),
+    (jobs.repair_link_lines, sql.REPAIR_LINK_LINES),
+    (jobs.refresh_node_catalog, sql.REFRESH_NODE_CATALOG),
+    (jobs.backlink_index, sql.BACKLINK_INDEX),
+    (jobs.export_numbered_graph, sql.EXPORT_NUMBERED_GRAPH),
     (jobs.audit_rank_state, sql.AUDIT_RANK_STATE),
     (jobs.top_ten_from_state, sql.TOP_TEN_FROM_STATE),
     (stream_jobs.stream_ingest_link_lines, sql.INGEST_LINK_LINES),
@@ -63,6 +67,8 @@ ITERATIVE = [
     (jobs.top_ranks_extra_tie, sql.TOP_RANKS_EXTRA_TIE),
     (jobs.rank_link_edges_top_ten, sql.RANK_LINK_EDGES_TOP_TEN),
     (jobs.rank_edges_as_of, sql.RANK_EDGES_AS_OF),
+    (jobs.rank_hosts, sql.RANK_HOSTS),
+    (jobs.explain_ranks, sql.EXPLAIN_RANKS),
 ]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import edges as e
 from linkrank.operators import rank as r
-from linkrank.plans import jobs, pipeline, ranking
+from linkrank.plans import jobs, pipeline, publish, ranking
 from linkrank.plans.export import export_adjacency
 from linkrank.sources.workspace import Workspace, path_exists
 from linkrank.streaming import jobs as stream_jobs
@@ -170,3 +170,53 @@ def test_only_returned_tables_are_left(spark, crawl):
     assert result.ranks.count() == 5 and result.kept.count() == 5
     assert not any(path_exists(spark, f"{folder}/{name}") for name in ("edges", "state_0", "hot_nodes", "degrees"))
     assert r.top_ranks(result.ranks, 1).count() == 1
+
+
+def islands_of(links: list[tuple[str, str]], ids: set[str]) -> dict[str, str]:
+    """Each id's least reachable id, by passing the least name along the links until nothing changes."""
+    island = {v: v for v in ids}
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            least = min(island[a], island[b])
+            changed |= island[a] != least or island[b] != least
+            island[a] = island[b] = least
+    return island
+
+
+def test_islands(spark, crawl, small_dir):
+    found = {row["node"]: (row["island"], row["size"]) for row in jobs.link_islands(spark, crawl).collect()}
+    assert found == {**dict.fromkeys("abcdx", ("a", 5)), "e": ("e", 1)}
+
+    links = [(row["src"], row["dst"]) for row in e.clean_edges(spark.read.parquet(f"{small_dir}/link_edges.parquet")).collect()]
+    nodes = {row["node"] for row in spark.read.parquet(f"{small_dir}/node_catalog.parquet").collect()} - {None}
+    expected = islands_of(links, nodes | {v for pair in links for v in pair})
+    sizes = Counter(expected.values())
+    rows = jobs.link_islands(spark, small_dir).collect()
+    assert {row["node"]: (row["island"], row["size"]) for row in rows} == {v: (i, sizes[i]) for v, i in expected.items()}
+    assert len(rows) == len(expected)
+
+
+def test_a_refreshed_catalog_stays_and_reports_conflicts(spark, crawl):
+    edges = spark.read.parquet(f"{crawl}/link_edges.parquet")
+    catalog = spark.createDataFrame([("a", "Two.example", DAY), ("a", "one.example", DAY), ("b", "B.example", DAY), ("b", "b.example", DAY)], "node string, host string, first_seen timestamp")
+    out = Workspace(spark, "test").path("out")
+    once = publish.refresh_catalog(catalog, edges, out)
+    rows = sorted((row["node"], row["host"]) for row in once.collect())
+    assert rows == [("a", "one.example"), ("b", "b.example"), ("c", None), ("d", None)]
+    conflicts = [tuple(row) for row in spark.read.parquet(f"{out}/conflicts").collect()]
+    assert conflicts == [("a", ["one.example", "two.example"])]
+    twice = publish.refresh_catalog(once, edges, f"{out}-again")
+    assert sorted(twice.collect()) == sorted(once.collect())
+
+
+def test_repaired_lines_stay_and_leave_comments_out(spark):
+    # Damaged lines made up for the test.
+    texts = ["a  b\tc\r", " \t#note", "", " \r", "x#1 y", "a b"]
+    lines = spark.createDataFrame([(k, "f", k, v) for k, v in enumerate(texts)], "line_id long, file_name string, line_no int, value string")
+    out = Workspace(spark, "test").path("out")
+    once = publish.repair_lines(lines, out)
+    assert {row["line_id"]: row["value"] for row in once.collect()} == {0: "a b c", 4: "x#1 y", 5: "a b"}
+    assert sorted(row["line_id"] for row in spark.read.parquet(f"{out}/set_aside").collect()) == [1, 2, 3]
+    assert sorted(publish.repair_lines(once, f"{out}-again").collect()) == sorted(once.collect())
