@@ -104,12 +104,15 @@ def merge_by_edge_id(existing: DataFrame | None, incoming: DataFrame) -> DataFra
     return fresh.join(existing.select("edge_id"), "edge_id", "left_anti")
 
 
+def discovery_day() -> F.Column:
+    """The UTC day of a record's discovery, whatever the session's time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros("discovered_at") / F.lit(micros_per_day)).cast("int"))
+
+
 def daily_links(clean: DataFrame) -> DataFrame:
     """Kept links per UTC day of discovery: day, links."""
-    # Days are counted in UTC whatever the session time zone.
-    micros_per_day = 86_400_000_000
-    day = F.date_from_unix_date(F.floor(F.unix_micros("discovered_at") / F.lit(micros_per_day)).cast("int"))
-    return clean.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("links"))
+    return clean.groupBy(discovery_day().alias("day")).agg(F.count(F.lit(1)).alias("links"))
 
 
 def node_hosts(catalog: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 Each job reads its table as a file stream, keeps its result current in an
 output folder, and tracks progress in a checkpoint folder beside it, so a
-restarted job neither loses nor repeats input.  The ``(spark, data_dir)``
-functions run the stream until the available input is consumed
-(``availableNow``) and return the resulting table.
+restarted job neither loses nor repeats input.  Every micro-batch writes a
+folder of its own: a replayed batch replaces only what it wrote itself, and
+readers never find a result missing.  The ``(spark, data_dir)`` functions run
+the stream until the available input is consumed (``availableNow``) and return
+the resulting table.
 """
 
 from __future__ import annotations
@@ -15,10 +17,10 @@ from pyspark.sql import functions as F
 from linkrank.operators import edges as e
 from linkrank.operators import graph as g
 from linkrank.plans import ranking
-from linkrank.plans.tables_merge import EDGE_COLUMNS, merge_edges
+from linkrank.plans.tables_merge import EDGE_COLUMNS, merge_batch, numbered_folders
 from linkrank.sources import tables
 from linkrank.sources.text import parse_adjacency
-from linkrank.sources.workspace import Workspace, is_directory, path_exists
+from linkrank.sources.workspace import Workspace, is_directory
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,6 +40,11 @@ def _run(query_builder, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def newest(spark: SparkSession, root: str) -> DataFrame:
+    """The table written last among the versions under ``root``."""
+    return spark.read.parquet(f"{root}/version={numbered_folders(spark, root)[-1]}")
+
+
 def ingest_lines(lines: DataFrame, out: str) -> None:
     """Append parsed lines (line_id, file_name, line_no, node, neighbors, out_degree) to ``out/table``."""
     typed = g.out_degrees(parse_adjacency(lines, keep=("line_id", "file_name", "line_no")))
@@ -51,116 +58,89 @@ def stream_ingest_link_lines(spark: SparkSession, data_dir: str, out: str | None
     return spark.read.parquet(f"{out}/table")
 
 
-def _overwrite_to(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def summarise_lines(lines: DataFrame, out: str) -> None:
-    """Keep node count and degree summary of all lines so far in ``out/summary``.
+    """Keep node count and degree summary of all lines so far in the newest version of ``out/summary``.
 
-    A global streaming aggregate; its state lives in the checkpoint, so a
+    A global streaming aggregate; its state is one row in the checkpoint, so a
     restart counts no line twice.
     """
-    adj = parse_adjacency(lines)
-    deg = F.size("neighbors").cast("long")
-    summary = adj.agg(
-        F.count(F.lit(1)).cast("long").alias("n_nodes"),
-        F.sum(deg).alias("total_edges"),
-        F.max(deg).alias("max_degree"),
-        F.min(deg).alias("min_degree"),
-    ).select(
-        "n_nodes", "total_edges", "max_degree", "min_degree", (F.col("total_edges") / F.col("n_nodes")).alias("avg_degree")
-    )
-    _run(summary.writeStream.outputMode("complete").foreachBatch(_overwrite_to(f"{out}/summary")), f"{out}/_checkpoint")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/summary/version={batch_id}")
+
+    summary = g.graph_summary(parse_adjacency(lines))
+    _run(summary.writeStream.outputMode("complete").foreachBatch(publish), f"{out}/_checkpoint")
 
 
 def stream_graph_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Node count and degree summary kept current while adjacency lines arrive."""
     out = out or Workspace(spark, "stream-summary").path("out")
     summarise_lines(_stream(spark, data_dir, "link_lines"), out)
-    return spark.read.parquet(f"{out}/summary")
+    return newest(spark, f"{out}/summary")
 
 
-def merge_records(records: DataFrame, table: str, checkpoint: str, after_batch=None) -> None:
-    """Merge arriving link records into the edge table at ``table`` by edge_id.
+def merge_records(records: DataFrame, out: str, after_batch=None) -> None:
+    """Merge arriving link records into the edge table at ``out/edges`` by edge_id.
 
-    Each micro-batch appends only edge_ids the table lacks, so a replayed batch
-    adds nothing.  ``after_batch(spark)`` runs after each merge.
+    ``after_batch(added, batch_id)`` gets the records that a micro-batch added. Work and
+    memory follow the new records: no state grows with the stream.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_edges(batch.sparkSession, table, batch.select(*EDGE_COLUMNS))
+        added = merge_batch(batch.sparkSession, f"{out}/edges", batch, batch_id)
         if after_batch is not None:
-            after_batch(batch.sparkSession, batch_id)
+            after_batch(added, batch_id)
 
-    _run(records.writeStream.foreachBatch(merge), checkpoint)
+    _run(records.writeStream.foreachBatch(merge), f"{out}/_checkpoint")
 
 
 def stream_merge_link_edges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Upsert arriving link records into the edge table by edge_id."""
     out = out or Workspace(spark, "stream-merge").path("out")
-    merge_records(_stream(spark, data_dir, "link_edges"), f"{out}/edges", f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/edges")
+    merge_records(_stream(spark, data_dir, "link_edges"), out)
+    return spark.read.parquet(f"{out}/edges").select(*EDGE_COLUMNS)
 
 
-def _kept_records(records: DataFrame) -> DataFrame:
-    """Trimmed records with both endpoints, each edge_id once over the whole stream."""
-    return e.trimmed(records).where(e.has_endpoints()).dropDuplicates(["edge_id"])
+def _count_added(records: DataFrame, out: str, count) -> None:
+    """Merge arriving records, and write ``count`` of the usable ones that each micro-batch added."""
 
+    def write(added: DataFrame, batch_id: int) -> None:
+        usable = e.trimmed(added).where(e.has_endpoints())
+        count(usable).write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
-def count_in_links(records: DataFrame, out: str) -> None:
-    """Keep kept-link counts per target in ``out/counts`` as records arrive."""
-    counts = _kept_records(records).groupBy(F.col("dst").alias("node")).agg(F.count(F.lit(1)).alias("in_links"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_to(f"{out}/counts")), f"{out}/_checkpoint")
+    merge_records(records, out, after_batch=write)
 
 
 def stream_in_link_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Running count of kept links per target id."""
+    """Running count of kept links per target id: the sum of the counts of all micro-batches."""
     out = out or Workspace(spark, "stream-in-links").path("out")
-    count_in_links(_stream(spark, data_dir, "link_edges"), out)
-    return spark.read.parquet(f"{out}/counts")
-
-
-def count_daily_links(records: DataFrame, out: str) -> None:
-    """Keep kept-link counts per UTC discovery day in ``out/daily``; late records still count."""
-    daily = e.daily_links(_kept_records(records))
-    _run(daily.writeStream.outputMode("complete").foreachBatch(_overwrite_to(f"{out}/daily")), f"{out}/_checkpoint")
+    _count_added(_stream(spark, data_dir, "link_edges"), out, e.in_link_counts)
+    return spark.read.parquet(f"{out}/counts").groupBy("node").agg(F.sum("in_links").alias("in_links"))
 
 
 def stream_daily_links(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Links discovered per day, kept current as records arrive."""
+    """Links discovered per UTC day, kept current as records arrive; late ones still count."""
     out = out or Workspace(spark, "stream-daily").path("out")
-    count_daily_links(_stream(spark, data_dir, "link_edges"), out)
-    return spark.read.parquet(f"{out}/daily")
+    _count_added(_stream(spark, data_dir, "link_edges"), out, e.daily_links)
+    return spark.read.parquet(f"{out}/counts").groupBy("day").agg(F.sum("links").alias("links"))
 
 
 def refresh_ranks(records: DataFrame, catalog: DataFrame, out: str) -> None:
-    """Merge arriving records into ``out/edges`` and publish fresh ranks to ``out/ranks/version=<batch>``.
+    """Merge all waiting records into ``out/edges``, then rank once and publish a version of ``out/ranks``.
 
-    Every publish is a full converged run over the merged table and catalog.
+    The version has the number of the last batch merged. If that one has been published
+    already, nothing is ranked.
     """
-
-    def publish(spark: SparkSession, batch_id: int) -> None:
+    spark = records.sparkSession
+    merge_records(records, out)
+    merged = numbered_folders(spark, f"{out}/edges", "batch")
+    if merged and merged[-1] not in numbered_folders(spark, f"{out}/ranks"):
         result = ranking.rank_edge_table(spark, spark.read.parquet(f"{out}/edges"), catalog)
-        result.ranks.select("node", "rank").write.mode("overwrite").parquet(f"{out}/ranks/version={batch_id}")
-
-    merge_records(records, f"{out}/edges", f"{out}/_checkpoint", after_batch=publish)
-
-
-def latest_ranks(spark: SparkSession, out: str) -> DataFrame:
-    """The most recently published ranks under ``out/ranks``."""
-    if not path_exists(spark, f"{out}/ranks"):
-        return spark.createDataFrame([], "node string, rank double")
-    versions = spark.read.parquet(f"{out}/ranks")
-    newest = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == newest).select("node", "rank")
+        result.ranks.select("node", "rank").write.mode("overwrite").parquet(f"{out}/ranks/version={merged[-1]}")
 
 
 def stream_rank_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Ranks over the edge table kept current as records arrive."""
     out = out or Workspace(spark, "stream-ranks").path("out")
     refresh_ranks(_stream(spark, data_dir, "link_edges"), tables.node_catalog(spark, data_dir), out)
-    return latest_ranks(spark, out)
+    return newest(spark, f"{out}/ranks")
