@@ -9,15 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.operators import edges as e
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
 from linkrank.plans import ranking
 from linkrank.sources import sinks
-from linkrank.sources.workspace import path_exists
+from linkrank.sources.workspace import Workspace, path_exists
 
 
 @dataclass
@@ -53,31 +53,30 @@ def run_lines(
 ) -> RunResult:
     """Count, summarise and rank parsed adjacency lines; write reports and the final state under ``out``.
 
-    The adjacency is scanned once and kept for the three consumers (count,
-    summary, ranking).  Empty input raises ``ValueError`` before anything is
-    written.
+    Lines are read twice, for one row of counts and for the ranking; nothing is cached.
+    Empty input raises ``ValueError`` before anything is written.
     """
     _refuse_existing(spark, out, mode)
-    adj = adj.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = ranking.count_lines(adj)
-        if n == 0:
-            raise ValueError("the adjacency input has no lines")
-        n_nodes = g.node_count(adj)
-        degrees = g.degree_stats(adj, clamp_min=compat)
-        result = ranking.rank_lines(
-            spark,
-            adj,
-            n,
-            stop="plateau" if compat else "converged",
-            max_iter=None if compat else r.MAX_ITERATIONS,
-            hot_degree=hot_degree,
-        )
-        top = r.top_ranks(result.ranks, 10, extra_tie=compat)
-        reports = sinks.write_reports(n_nodes, degrees, top, f"{out}/result", mode)
-        state = sinks.write_rank_state(result.ranks, result.kept, f"{out}/state", mode)
-    finally:
-        adj.unpersist()
+    ws = Workspace(spark, "summary")
+    summary = ws.write_plain(g.graph_summary(adj), "summary")
+    n = int(summary.first()["n_nodes"])
+    if n == 0:
+        ws.release()
+        raise ValueError("the adjacency input has no lines")
+    n_nodes = summary.select("n_nodes")
+    min_degree = F.least(F.lit(1).cast("long"), "min_degree").alias("min_degree") if compat else "min_degree"
+    degrees = summary.select("total_edges", "max_degree", min_degree, "avg_degree")
+    result = ranking.rank_lines(
+        spark,
+        adj,
+        n,
+        stop="plateau" if compat else "converged",
+        max_iter=None if compat else r.MAX_ITERATIONS,
+        hot_degree=hot_degree,
+    )
+    top = r.top_ranks(result.ranks, 10, extra_tie=compat)
+    reports = sinks.write_reports(n_nodes, degrees, top, f"{out}/result", mode)
+    state = sinks.write_rank_state(result.ranks, result.kept, f"{out}/state", mode)
     ranks = result.ranks.select("node", "rank")
     return RunResult(n_nodes, degrees, ranks, result.iterations, top, reports, state, result.trace, result.rule_met)
 
