@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -90,21 +91,28 @@ def test_scores_prefer_texts_like_the_target(spark):
     assert lm_scoring.score_documents(documents.limit(0), empty).count() == 0
 
 
-def test_losses_equal_those_counted_by_hand():
-    text = b"abab"
-    counts = np.zeros((lm_scoring.ORDER, 1 << lm_scoring.SLOT_BITS, 2), np.int64)
-    padded, begins = lm_scoring._padded(np.frombuffer(text, np.uint8), np.array([0, 4]))
-    for size in range(1, lm_scoring.ORDER + 1):
-        for slot in lm_scoring._slots(padded, size)[begins[0] :]:
-            counts[size - 1, slot] += 1
-    whole = lambda k, size: (b"\0" * lm_scoring.ORDER + text)[k + lm_scoring.ORDER + 1 - size : k + lm_scoring.ORDER + 1]
-    seen = lambda gram: sum(whole(k, len(gram)) == gram for k in range(4))
-    loss = 0.0
-    for k in range(4):
-        chance, weight = 1 / 256, lm_scoring.BACK_OFF
-        for size in range(1, lm_scoring.ORDER + 1):
-            context = 4 if size == 1 else seen(whole(k - 1, size - 1)) if k else 0
-            chance = (min(seen(whole(k, size)), context) + weight * chance) / (context + weight)
-        loss -= np.log(chance)
-    found = lm_scoring.LanguageModels(counts).losses(np.frombuffer(text, np.uint8), np.array([0, 4]))
-    assert found[0] == pytest.approx([loss, loss], rel=1e-5)
+def test_losses_equal_those_counted_by_hand(spark, monkeypatch):
+    """The texts are made up: random bytes have so many n-grams that any two sharing a count would show."""
+    monkeypatch.setattr(lm_scoring, "PACKED_BYTES", 2000)  # several blocks in a task
+    draw = random.Random(8)
+    texts = ["abab", "abab", "ab", "é\0a", "\0", *("".join(chr(draw.randrange(128)) for _ in range(900)) for _ in range(60))]
+    rows = [(k, t, k % 3 == 0) for k, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    halves = {r.doc_id: r.half for r in documents.select("doc_id", lm_scoring._half("text").alias("half")).collect()}
+    start = (None,) * lm_scoring.ORDER
+    whole = lambda text, k, size: (start + tuple(text.encode()))[k + lm_scoring.ORDER + 1 - size : k + lm_scoring.ORDER + 1]
+    found = {r.doc_id: r for r in lm_scoring.score_documents(documents, lm_scoring.learn_models(documents, "good")).collect()}
+    assert len(found) == len(texts)
+    for half in (0, 1):
+        for only_good, column in ((True, "loss_target"), (False, "loss_background")):
+            known = [t for k, t, good in rows if halves[k] != half and (good or not only_good)]
+            seen = Counter(whole(t, k, size) for t in known for k in range(len(t.encode())) for size in range(lm_scoring.ORDER + 1))
+            for name, text, _ in (r for r in rows if halves[r[0]] == half):
+                loss, length = 0.0, len(text.encode())
+                for k in range(length):
+                    chance, weight = 1 / 256, lm_scoring.BACK_OFF
+                    for size in range(1, lm_scoring.ORDER + 1):
+                        context = seen[()] if size == 1 else seen[whole(text, k - 1, size - 1)] if k else 0
+                        chance = (min(seen[whole(text, k, size)], context) + weight * chance) / (context + weight)
+                    loss -= np.log(chance)
+                assert found[name][column] == pytest.approx(loss / length, rel=1e-6)
