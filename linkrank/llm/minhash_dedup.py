@@ -14,6 +14,7 @@ large group is dealt out as pairs of parts, so no task holds more than two parts
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,19 +26,33 @@ from linkrank.llm.text_arrays import SPACED, blocks, returning_memory, text_buff
 from linkrank.operators.components import connected_components
 from linkrank.sources.workspace import Workspace
 
-#: Bands in each collection, and MinHash values in a band. Two documents of similarity s meet
-#: with probability (1 - (1 - s ** BAND_VALUES) ** BANDS) ** 2: 0.9997 at 0.85.
-BANDS = 12
+#: Chance that two documents just similar enough share no table. They are still compared if
+#: others put both in one candidate group.
+MISSED = 3e-4
+#: MinHash values in a band, unless that takes more bands than this in each collection.
 BAND_VALUES = 4
+MOST_BANDS = 20
 
 #: Shingles that one part of the candidates holds, about.
 PART_SHINGLES = 800_000
 
-_DRAWN = np.random.default_rng(20_240_229).integers(0, 1 << 32, (2, 2 * BANDS * BAND_VALUES), np.uint32)
-_FACTORS, _TERMS = _DRAWN[0] | np.uint32(1), _DRAWN[1]
 _JOIN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def band_sizes(percent: int) -> tuple[int, int]:
+    """Bands in each collection, and MinHash values in a band, for documents of that similarity or more.
+
+    Two of similarity s meet with probability (1 - (1 - s ** values) ** bands) ** 2.
+    """
+    similarity = min(max(percent, 1), 100) / 100
+    for values in range(BAND_VALUES, 0, -1):
+        apart = 1 - similarity**values
+        bands = math.ceil(math.log(1 - math.sqrt(1 - MISSED)) / math.log(apart)) if apart else 1
+        if bands <= MOST_BANDS:
+            break
+    return bands, values
+
+
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.ndarray]:
     """Each text's distinct shingles of ``size`` words as sorted hashes; fewer words make one shingle."""
     found = words(data, bounds, SPACED)
@@ -54,22 +69,25 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> list[np.nda
     return sets
 
 
-def _bands(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 2 * BANDS band hashes for each set, none of which is empty."""
+def _bands(sets: list[np.ndarray], bands: int, size: int) -> np.ndarray:
+    """A row of 2 * ``bands`` hashes, each of ``size`` MinHash values, for each set; none is empty."""
+    factors, terms = np.random.default_rng(20_240_229).integers(0, 1 << 32, (2, 2 * bands * size), np.uint32)
+    factors |= np.uint32(1)
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0, *(len(s) for s in sets[:-1])])
-    least = np.empty((len(_FACTORS), len(sets)), np.uint64)
-    for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS)):
+    least = np.empty((len(factors), len(sets)), np.uint64)
+    for k, (factor, term) in enumerate(zip(factors, terms)):
         least[k] = np.minimum.reduceat(values * factor + term, starts)
-    joined = np.zeros((2 * BANDS, len(sets)), np.uint64)
-    for value in range(BAND_VALUES):
-        joined = (joined ^ least[value::BAND_VALUES]) * _JOIN
+    joined = np.zeros((2 * bands, len(sets)), np.uint64)
+    for value in range(size):
+        joined = (joined ^ least[value::size]) * _JOIN
         joined ^= joined >> np.uint64(29)
     return joined.T.view(np.int64)
 
 
-def _sketch(documents: DataFrame, size: int) -> DataFrame:
+def _sketch(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``id``, n_shingles, the set's digest, and its bands; without words the last three are null."""
+    bands, values = band_sizes(percent)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,9 +96,9 @@ def _sketch(documents: DataFrame, size: int) -> DataFrame:
                 sets = shingle_sets(data[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first], size)
                 full = [k for k, s in enumerate(sets) if len(s)]
                 keys, left, right = ([None] * len(sets) for _ in range(3))
-                for k, row in zip(full, _bands([sets[k] for k in full]) if full else ()):
+                for k, row in zip(full, _bands([sets[k] for k in full], bands, values) if full else ()):
                     keys[k] = hashlib.blake2b(sets[k].tobytes(), digest_size=16).digest()
-                    left[k], right[k] = row[:BANDS], row[BANDS:]
+                    left[k], right[k] = row[:bands], row[bands:]
                 counts = pa.array([len(s) for s in sets], pa.int64())
                 columns = [batch.column(0).slice(first, end - first), counts, pa.array(keys, pa.binary())]
                 columns += [pa.array(x, pa.list_(pa.int64())) for x in (left, right)]
@@ -174,7 +192,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_c
     """
     work = Workspace(documents.sparkSession, "minhash")
     chosen = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sketches = work.write_plain(_sketch(chosen, size), "sketches")
+    sketches = work.write_plain(_sketch(chosen, size, percent), "sketches")
     known = sketches.where("set is not null and id is not null")
     first = known.groupBy("set").agg(F.min("id").alias("id"))
     classes = work.write_plain(first, "classes")

@@ -69,6 +69,22 @@ def test_near_duplicate_documents(spark, monkeypatch, part):
     assert {k: (r.n_shingles, r.component_id, r.kept) for k, r in found.items()} == {k: (len(sets[k]), root[k], root[k] == k) for k in sets}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 85])
+def test_pairs_at_the_threshold_share_a_table(percent):
+    draw = np.random.default_rng(7)
+    sets = []
+    for _ in range(10_000):
+        both = draw.integers(0, 1 << 64, 100, np.uint64)
+        own = (100 - percent) // 2
+        sets += [both[own:], np.append(both[:own], both[2 * own :])]
+    assert len(np.intersect1d(*sets[:2])) >= percent * len(np.union1d(*sets[:2])) / 100
+    bands, values = minhash_dedup.band_sizes(percent)
+    found = minhash_dedup._bands(sets, bands, values)
+    same = found[::2] == found[1::2]
+    missed = ~(same[:, :bands].any(axis=1) & same[:, bands:].any(axis=1))
+    assert missed.sum() <= 12  # 3 are expected
+
+
 def test_repeated_rows_null_ids_and_no_documents(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f"), (None, "a b c d e f")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
