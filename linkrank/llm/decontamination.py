@@ -35,14 +35,14 @@ class Hits:
 
     found: Words
     hit: np.ndarray
-    items: list[set[str]]
+    items: list[set[str | None]]
 
 
 class Passages:
     """The windows of all benchmark items, by their length in words."""
 
-    def __init__(self, items: list[tuple[str, str]], size: int = WINDOW_WORDS):
-        self.windows: dict[int, dict[int, dict[bytes, set[str]]]] = {}
+    def __init__(self, items: list[tuple[str | None, str]], size: int = WINDOW_WORDS):
+        self.windows: dict[int, dict[int, dict[bytes, set[str | None]]]] = {}
         for name, text in items:
             data, bounds = text_buffers(pa.array([text], pa.string()))
             found = words(data, bounds, ALPHANUMERIC)
@@ -60,7 +60,7 @@ class Passages:
         """Mark every word inside an occurrence of a window."""
         found = words(data, bounds, ALPHANUMERIC)
         change = np.zeros(len(found.hash) + 1, np.int32)
-        items: list[set[str]] = [set() for _ in range(len(bounds) - 1)]
+        items: list[set[str | None]] = [set() for _ in range(len(bounds) - 1)]
         for length, known in self.windows.items():
             first, keys = windows(found, length)
             near = np.flatnonzero(self.slots[length][keys >> np.uint64(64 - _SLOTS)])
@@ -76,10 +76,11 @@ class Passages:
 def read_passages(benchmark: DataFrame, size: int = WINDOW_WORDS, id_column: str = "item_id", text_column: str = "text") -> Passages:
     """The benchmark's windows; items without a word have none, and rows of one item add up.
 
-    An item with fewer than ``size`` words is one window. The texts come to the
+    An item with fewer than ``size`` words is one window. Rows with a text but no id
+    count like the others, as one item whose name is null. The texts come to the
     driver, so their total size is checked first.
     """
-    chosen = benchmark.select(F.col(id_column).cast("string"), F.col(text_column)).na.drop()
+    chosen = benchmark.select(F.col(id_column).cast("string"), F.col(text_column)).where(F.col(text_column).isNotNull())
     length = chosen.select(F.sum(F.octet_length(F.col(text_column)))).first()[0] or 0
     if length > BENCHMARK_BYTES:
         raise ValueError(f"the benchmark holds {length} bytes of text; at most {BENCHMARK_BYTES} are broadcast")
@@ -95,7 +96,8 @@ def _spans(data: np.ndarray, hits: Hits, low: int, high: int) -> list[tuple[int,
 def find_passages(documents: DataFrame, passages: Passages, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Per document: its id, n_words, n_hit, the items it shares passages with, and where.
 
-    ``items`` are sorted as strings; ``spans`` are the runs of hit words as code
+    ``items`` are sorted as strings, and a null at their end stands for all benchmark
+    rows without an id; ``spans`` are the runs of hit words as code
     points, end exclusive. A null or empty text has no words. Repeated rows are
     judged alike, and other columns are left out, whatever their names.
     """
@@ -114,7 +116,7 @@ def find_passages(documents: DataFrame, passages: Passages, id_column: str = "do
                 total = np.append(0, np.cumsum(hits.hit))
                 counts += np.diff(at).tolist()
                 hit_counts += (total[at[1:]] - total[at[:-1]]).tolist()
-                items += [sorted(x) for x in hits.items]
+                items += [sorted(x, key=lambda name: (name is None, name or "")) for x in hits.items]
                 for row, names in enumerate(hits.items):
                     places = _spans(part, hits, at[row], at[row + 1]) if names else []
                     if places:

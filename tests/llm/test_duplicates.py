@@ -120,7 +120,7 @@ def test_benchmark_passages(spark):
     draw = random.Random(4)
     vocabulary = ["Alpha", "beta", "gämma", "delta7", "EPS"]
     text = lambda words: "".join(draw.choice(vocabulary) + draw.choice([" ", ", ", "--", "\n"]) for _ in range(words))
-    items = [(k, text(draw.choice([2, 3, 5, 6, 9]))) for k in range(25)] + [(3, "alpha beta"), (90, None), (91, ""), (None, "beta")]
+    items = [(k, text(draw.choice([2, 3, 5, 6, 9]))) for k in range(25)] + [(3, "alpha beta"), (90, None), (91, ""), (None, "eps EPS beta"), (None, "delta7 alpha eps"), (None, None)]
     documents = [(k, text(draw.randint(0, 40)), "x") for k in range(150)] + [(150, None, "x"), (151, "", "x"), (151, "", "x")]
     frame = spark.createDataFrame(documents, "doc_id long, text string, items string")
     passages = decontamination.read_passages(spark.createDataFrame(items, "item_id long, text string"), size=6)
@@ -129,14 +129,15 @@ def test_benchmark_passages(spark):
     for name, document, _ in documents:
         own, hit, names = words(document), set(), set()
         for item, passage in items:
-            given = words(passage) if item is not None else []
+            given = words(passage)
             size = min(6, len(given))
             windows = {tuple(given[k : k + size]) for k in range(len(given) - size + 1)} if size else set()
             for k in range(len(own) - size + 1):
                 if tuple(own[k : k + size]) in windows:
                     hit |= set(range(k, k + size))
-                    names.add(str(item))
-        expected.append((name, len(own), len(hit), sorted(names)))
+                    names.add(item)
+        named = sorted(str(item) for item in names if item is not None)
+        expected.append((name, len(own), len(hit), named + [None] * (None in names)))
     found = decontamination.find_passages(frame, passages).collect()
     assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == sorted(expected)
     for row in found:
