@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
 
 import pyarrow as pa
@@ -32,6 +33,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
 FRAME_MAGIC = struct.pack("<I", 0xFD2FB528)
+#: The first bytes of a frame with data or of a skippable one.
+FRAME_START = re.compile(rb"\x28\xb5\x2f\xfd|[\x50-\x5f]\x2a\x4d\x18")
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 RECORD_SCHEMA = "record_id string, record_type string, uri string, refers_to string, payload_digest string, payload_bytes long, payload binary, problem string"
@@ -109,28 +112,54 @@ def write_archives(
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode()).text(path)
 
 
-def _split_frames(archive: memoryview) -> Iterator[bytes]:
-    """The records' bytes; a frame that can't be decoded ends the archive with an error."""
-    decompressor, at = zstandard.ZstdDecompressor(), 0
+def _read_frame(archive: memoryview, at: int, decompressor: zstandard.ZstdDecompressor) -> tuple[bytes | None, int]:
+    """The record in the frame that starts there, None in a skippable one, and where the frame ends."""
+    magic, size = struct.unpack("<II", bytes(archive[at : at + 8]).ljust(8, b"\0"))
+    if magic in SKIPPABLE_MAGICS:
+        end = at + 8 + size
+        if end > len(archive) or end < len(archive) and not FRAME_START.match(archive, end):
+            raise zstandard.ZstdError("no frame follows a skippable one")
+        return None, end
+    frame, parts = decompressor.decompressobj(), []
+    while not frame.eof:
+        if at >= len(archive):
+            raise zstandard.ZstdError("the last frame is cut off")
+        piece = archive[at : at + 8192]
+        parts.append(frame.decompress(piece))
+        at += len(piece)
+    return b"".join(parts), at - len(frame.unused_data)
+
+
+def _split_frames(archive: memoryview, damaged: Callable[[zstandard.ZstdError], None] | None = None) -> Iterator[bytes]:
+    """The records' bytes.
+
+    What can't be decoded is passed over up to the next frame that can; ``damaged`` gets one error
+    for each such stretch. Without it, the error is raised.
+    """
+    decompressor, at, lost = zstandard.ZstdDecompressor(), 0, False
     while at < len(archive):
-        magic, size = struct.unpack("<II", bytes(archive[at : at + 8]).ljust(8, b"\0"))
-        if magic in SKIPPABLE_MAGICS:
-            if magic == DICTIONARY_MAGIC and at == 0:
+        try:
+            magic, size = struct.unpack("<II", bytes(archive[at : at + 8]).ljust(8, b"\0"))
+            if magic == DICTIONARY_MAGIC and at == 0 and 8 + size <= len(archive):
                 data = bytes(archive[8 : 8 + size])
                 if data.startswith(FRAME_MAGIC):  # the dictionary may be compressed itself
                     data = zstandard.ZstdDecompressor().decompressobj().decompress(data)
                 decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(data))
-            at += 8 + size
+                at = 8 + size
+                continue
+            record, at = _read_frame(archive, at, decompressor)
+        except zstandard.ZstdError as error:
+            if damaged is None:
+                raise
+            if not lost:
+                damaged(error)
+            lost = True
+            start = FRAME_START.search(archive, at + 1)
+            at = start.start() if start else len(archive)
             continue
-        frame, parts = decompressor.decompressobj(), []
-        while not frame.eof:
-            if at >= len(archive):
-                raise zstandard.ZstdError("the last frame is cut off")
-            piece = archive[at : at + 8192]
-            parts.append(frame.decompress(piece))
-            at += len(piece)
-        at -= len(frame.unused_data)
-        yield b"".join(parts)
+        lost = False
+        if record is not None:
+            yield record
 
 
 def parse_record(record: bytes) -> dict:
@@ -170,8 +199,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives under ``path``.
 
     ``payload_bytes`` and ``payload_digest`` are those of the full payload, also for a revisit,
-    which has no payload of its own. ``problem`` says what is wrong with a record; a frame that
-    can't be decoded gives one such row in place of the rest of its archive.
+    which has no payload of its own. ``problem`` says what is wrong with a record; frames
+    that can't be decoded give one such row for each stretch of them, and reading goes on after it.
     """
     fields = ["record_id", "record_type", "uri", "refers_to", "payload_digest", "payload_bytes", "payload", "problem"]
     kinds = [pa.string()] * 5 + [pa.int64(), pa.binary(), pa.string()]
@@ -181,15 +210,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for archive in batch.column(0):
                 rows, size = [], 0
-                try:
-                    for record in _split_frames(memoryview(archive.as_buffer())):
-                        rows.append(parse_record(record))
-                        size += len(record)
-                        if size > 8 << 20:
-                            yield pa.RecordBatch.from_pylist(rows, schema)
-                            rows, size = [], 0
-                except zstandard.ZstdError as error:
-                    rows.append({"problem": f"a frame can't be decoded: {error}"})
+                damaged = lambda error: rows.append({"problem": f"a frame can't be decoded: {error}"})
+                for record in _split_frames(memoryview(archive.as_buffer()), damaged):
+                    rows.append(parse_record(record))
+                    size += len(record)
+                    if size > 8 << 20:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(records, RECORD_SCHEMA)
