@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, decontamination, embedding_dedup, language_id, lm_scoring, minhash_dedup, secrets, warc
+from linkrank.llm import (
+    bpe,
+    decontamination,
+    embedding_dedup,
+    fill_in_middle,
+    language_id,
+    lm_scoring,
+    minhash_dedup,
+    secrets,
+    source_mix,
+    warc,
+)
 from linkrank.sources.tables import load_table
 from linkrank.sources.workspace import Workspace
 
@@ -92,3 +103,24 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     marked = documents.join(good.hint("merge"), "doc_id", "left")  # the labels grow with the documents
     models = lm_scoring.learn_models(marked, "good")
     return lm_scoring.score_documents(documents, models)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mix half as large again as all documents: what each source gets of it, and each document's part."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return source_mix.mix_sources(documents, weights=(3, 1, 2), share=1.5, most=2)
+
+
+def middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut into lines and rearranged for filling in its middle, with digests of that text and of the original restored from it."""
+    documents = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    text, form = F.col("fim_text"), F.col("fim_form")
+    return fill_in_middle.fill_in_middle(documents).select(
+        "doc_id",
+        F.col("fim_units").alias("n"),
+        form.alias("form"),
+        F.col("fim_prefix_chars").alias("prefix_chars"),
+        F.col("fim_middle_chars").alias("middle_chars"),
+        F.sha2(text, 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text(text, form), 256).alias("restored_sha256"),
+    )
