@@ -114,15 +114,16 @@ class LanguageModel:
     def label(self, data: np.ndarray, bounds: np.ndarray) -> tuple[Features, np.ndarray]:
         """The number of the language of every word of the texts."""
         features = Features(data, bounds)
+        number = np.min_scalar_type(len(self.languages))  # came has an entry for every word and language
         if not len(features.sizes):
-            return features, np.zeros(0, np.uint8)
+            return features, np.zeros(0, number)
         scores = self._word_scores(features)
         begins, counts = features.found.bounds[:-1], np.diff(features.found.bounds)
         order = np.argsort(-counts, kind="stable")
         begins, counts = begins[order], counts[order]
         best = np.zeros((len(order), len(self.languages)), np.float32)
-        came = np.zeros(scores.shape, np.uint8)
-        own = np.arange(len(self.languages), dtype=np.uint8)
+        came = np.zeros(scores.shape, number)
+        own = np.arange(len(self.languages), dtype=number)
         going = np.searchsorted(-counts, -np.arange(int(counts[0])), "left")  # texts with more words than each step
         for step, rows in enumerate(going.tolist()):
             at, now = begins[:rows] + step, best[:rows]
@@ -131,8 +132,8 @@ class LanguageModel:
             switched = change > now
             came[at] = np.where(switched, top[:, None], own)
             best[:rows] = np.where(switched, change, now) + scores[at]
-        labels = np.zeros(len(scores), np.uint8)
-        state = best.argmax(axis=1).astype(np.uint8)
+        labels = np.zeros(len(scores), number)
+        state = best.argmax(axis=1).astype(number)
         for step in range(len(going) - 1, -1, -1):
             rows = int(going[step])
             at = begins[:rows] + step
@@ -210,7 +211,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_column: str = "tex
                 scores = np.where(known, shares.max(axis=1) / np.maximum(shares.sum(axis=1), 1), 0.0)
                 languages = [model.languages[k] if ok else "und" for k, ok in zip(best.tolist(), known.tolist())]
                 chars = np.append(0, np.cumsum((part & 0xC0) != 0x80))
-                begins = np.flatnonzero((np.diff(labels.astype(np.int16), prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
+                begins = np.flatnonzero((np.diff(labels.astype(np.int64), prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
                 ends = np.append(begins[1:], len(labels)) - 1
                 base = chars[starts[text[begins]]]
                 fields = [

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from linkrank.sources.workspace import Workspace
 #: broadcast: give such a list in parts.
 LEAST_PLACES = 1024
 MOST_PLACES = 64 << 20
+#: A level errs on about half as many keys as the one before it, so this many are never needed.
+MOST_LEVELS = 64
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -39,9 +42,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), path
 
 
-def candidate_keys(host: Column, path: Column, lengths: list[int]) -> Column:
-    """All rules that could fit, longest first: the domains with each beginning of the path of those lengths."""
-    labels = F.split(host, r"\.", -1)
+def candidate_keys(host: Column, path: Column, lengths: list[int], most_labels: int) -> Column:
+    """All rules that could fit, longest first: the domains of up to so many labels with each beginning of the path of those lengths."""
+    ends = F.substring_index(host, ".", -most_labels)
+    labels = F.split(ends, r"\.", -1)
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), "."))
     starts = F.filter(F.array(*map(F.lit, sorted(lengths, reverse=True))), lambda n: n <= F.char_length(path))
     keys = F.flatten(F.transform(domains, lambda d: F.transform(starts, lambda n: F.concat(d, F.substring(path, F.lit(1), n)))))
@@ -81,7 +85,8 @@ class Cascade:
 
 
 def _seeded(key: Column | str, level: int) -> Column:
-    return F.xxhash64(key, F.lit(level))
+    """The key's hash at that level. The level seeds it, so keys that clash at one level part at the next."""
+    return F.xxhash64(F.lit(level), key)
 
 
 def _bloom(keys: DataFrame, level: int, count: int, others: int) -> Bloom:
@@ -113,6 +118,8 @@ def build_cascade(listed: DataFrame, universe: DataFrame, work: Workspace, label
     outside = work.write_plain(universe.join(listed, "key", "left_anti"), f"{label}-others")
     while (count := inside.count()) > 0:
         level = len(cascade.levels)
+        if level == MOST_LEVELS:
+            raise RuntimeError(f"{count} keys are still taken for others after {level} levels")
         held = _bloom(inside, level, count, outside.count())
         cascade.levels.append(held)
         shared = universe.sparkSession.sparkContext.broadcast(held)
@@ -136,12 +143,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     """
     spark = pages.sparkSession
     work = Workspace(spark, "urls")
-    rules = rules.na.drop().select(F.concat(F.lower("host"), "path").alias("key"), F.char_length("path").alias("length"), "verdict").distinct()
+    rules = rules.na.drop().select(F.concat(F.lower("host"), "path").alias("key"), F.char_length("path").alias("length"), "host", "verdict").distinct()
     lengths = [row[0] for row in rules.select("length").distinct().collect()]
+    most_labels = rules.agg(F.max(F.size(F.split("host", r"\.", -1)))).first()[0] or 1
     host, path = host_and_path(F.col(url_column))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     split = pages.select(*kept, host.alias("host"), path.alias("path"))
-    keys = candidate_keys(F.col("host"), F.col("path"), lengths)
+    keys = candidate_keys(F.col("host"), F.col("path"), lengths, most_labels)
     universe = work.write_plain(split.select("host", "path").distinct().select(F.explode(keys).alias("key")).distinct(), "universe")
     blocked = rules.where("verdict = 'block'").select("key").distinct()
     allowed = rules.where("verdict = 'allow'").select("key").distinct().join(blocked, "key", "left_anti")
@@ -149,21 +157,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
     shared = spark.sparkContext.broadcast(cascades)
     levels = max(len(c.levels) for c in cascades)
 
-    @F.pandas_udf("struct<place: int, verdict: string>")
-    def first_rule(hashes: pd.Series) -> pd.DataFrame:
-        counts = hashes.map(len).to_numpy() // max(levels, 1)
-        flat = np.concatenate([*hashes, np.zeros(0, np.int64)]).astype(np.int64).view(np.uint64).reshape(-1, max(levels, 1))
-        blocks, allows = (c.holds(list(flat.T)) for c in shared.value)
-        row = np.repeat(np.arange(len(counts)), counts)
-        hits = np.flatnonzero(blocks | allows)
-        rows, at = np.unique(row[hits], return_index=True)
-        place = np.full(len(counts), -1)
-        place[rows] = hits[at] - (np.cumsum(counts) - counts)[rows]
-        verdict = np.full(len(counts), default, object)
-        verdict[rows] = np.where(blocks[hits[at]], "block", "allow")
-        return pd.DataFrame({"place": place, "verdict": verdict})
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(batch.num_columns - 1)
+            counts = hashes.value_lengths().to_numpy(zero_copy_only=False) // max(levels, 1)
+            flat = hashes.flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, max(levels, 1))
+            blocks, allows = (c.holds(list(flat.T)) for c in shared.value)
+            row = np.repeat(np.arange(len(counts)), counts)
+            hits = np.flatnonzero(blocks | allows)
+            rows, at = np.unique(row[hits], return_index=True)
+            place = np.full(len(counts), -1)
+            place[rows] = hits[at] - (np.cumsum(counts) - counts)[rows]
+            verdict = np.full(len(counts), default, object)
+            verdict[rows] = np.where(blocks[hits[at]], "block", "allow")
+            columns = [*batch.columns[:-1], pa.array(place, pa.int32()), pa.array(verdict, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "__place", "verdict"])
 
     hashed = F.flatten(F.transform("__keys", lambda k: F.array(*(_seeded(k, level) for level in range(max(levels, 1))))))
-    found = split.withColumn("__keys", keys).withColumn("__found", first_rule(hashed))
-    rule = F.when(F.col("__found.place") >= 0, F.get("__keys", F.col("__found.place")))
-    return found.select(*kept, "host", "path", rule.alias("rule"), F.col("__found.verdict").alias("verdict"))
+    keyed = split.withColumn("__keys", keys)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keyed.schema)
+    found = keyed.withColumn("__hashes", hashed).mapInArrow(judge, f"{schema}, __place int, verdict string")
+    rule = F.when(F.col("__place") >= 0, F.get("__keys", F.col("__place")))
+    return found.select(*kept, "host", "path", rule.alias("rule"), "verdict")

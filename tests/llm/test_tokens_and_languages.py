@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -116,3 +117,30 @@ def test_losses_equal_those_counted_by_hand(spark, monkeypatch):
                         chance = (min(seen[whole(text, k, size)], context) + weight * chance) / (context + weight)
                     loss -= np.log(chance)
                 assert found[name][column] == pytest.approx(loss / length, rel=1e-6)
+
+
+def test_many_languages_keep_their_names(spark):
+    # Made-up languages with words of their own; the ones after the 256th must not take the name of an earlier one.
+    languages = [f"l{k:03}" for k in range(260)]
+    word = lambda k, n: "".join(chr(0x4E00 + 40 * k + (n * 7 + i) % 40) for i in range(4))
+    labelled = [(name, " ".join(word(k, n) for n in range(12))) for k, name in enumerate(languages)]
+    model = language_id.learn(spark.createDataFrame(labelled, "lang string, text string").coalesce(1))
+    texts = spark.createDataFrame([(k, labelled[k][1]) for k in (0, 3, 255, 256, 259)], "doc_id long, text string").coalesce(1)
+    assert {r.doc_id: r.language for r in language_id.identify(texts, model).collect()} == {k: languages[k] for k in (0, 3, 255, 256, 259)}
+
+
+def test_word_labels_are_the_best_path():
+    """The labels of short texts score as high as the best of all ways to label their words."""
+    draw = np.random.default_rng(4)
+    counts = draw.integers(0, 50, ((language_id.LONGEST - 1) * language_id.SLOTS, 3))
+    model = language_id.LanguageModel(["a", "b", "c"], counts, np.ones((len(language_id.SCRIPTS) + 1, 3)))
+    texts = [" ".join("".join(draw.choice(list("abcdefgh"), 4)) for _ in range(n)) for n in (5, 1, 6, 0, 6)]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    bounds = np.cumsum([0, *map(len, texts)])
+    features, labels = model.label(data, bounds)
+    scores = model._word_scores(features).astype(np.float64)
+    for first, end in zip(features.found.bounds, features.found.bounds[1:]):
+        own = scores[first:end]
+        value = lambda path: sum(own[k, x] for k, x in enumerate(path)) - language_id.SWITCH * sum(a != b for a, b in zip(path, path[1:]))
+        best = max(map(value, product(range(3), repeat=end - first)))
+        assert abs(value(labels[first:end].tolist()) - best) < 1e-3
