@@ -78,7 +78,7 @@ def _bands(sets: list[np.ndarray], bands: int, size: int) -> np.ndarray:
     least = np.empty((len(factors), len(sets)), np.uint64)
     for k, (factor, term) in enumerate(zip(factors, terms)):
         least[k] = np.minimum.reduceat(values * factor + term, starts)
-    joined = np.zeros((2 * bands, len(sets)), np.uint64)
+    joined = np.repeat(np.arange(2 * bands, dtype=np.uint64), len(sets)).reshape(2 * bands, -1)  # no two bands have equal hashes
     for value in range(size):
         joined = (joined ^ least[value::size]) * _JOIN
         joined ^= joined >> np.uint64(29)
@@ -176,7 +176,21 @@ def _verified_links(documents: DataFrame, classes: DataFrame, groups: DataFrame,
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     dealt = dealt.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
     found = dealt.groupBy("bundle", "group", "low", "high").applyInArrow(lambda parts: _links_in_parts(parts, percent), "set binary, root binary")
-    return work.write_plain(found, "links")
+    found = work.write_plain(found, "links")
+    for name in ("members", "ids", "sets", "totals", "large"):
+        work.drop(name)
+    return found
+
+
+def _shared_bands(bands: DataFrame, side: str) -> DataFrame:
+    """``set`` and ``band``: the bands of one collection that some other set has, too.
+
+    Most documents have no near copy and leave here. The table of shared bands grows with the
+    documents, so it isn't broadcast.
+    """
+    single = bands.select("set", F.explode(side).alias("band"))
+    shared = single.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    return single.join(shared.hint("merge"), "band").select("set", "band")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -198,16 +212,21 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_c
     classes = work.write_plain(first, "classes")
     bands = work.write_plain(known.join(classes, ["set", "id"]).dropDuplicates(["set"]).select("set", "left", "right"), "bands")
 
-    single = bands.select("set", "right", F.posexplode("left").alias("i", "band"))
-    shared = single.groupBy("i", "band").agg(F.count("*").alias("n")).where("n > 1").select("i", "band")
-    shared = work.write_plain(shared, "shared")
-    crossed = single.join(shared, ["i", "band"]).select("set", "i", "band", F.posexplode("right").alias("j", "other"))
-    tables = work.write_plain(crossed.select(F.xxhash64("i", "band", "j", "other").alias("key"), "set"), "tables")
+    left = work.write_plain(_shared_bands(bands, "left"), "left")
+    right = _shared_bands(bands.join(left.select("set").distinct().hint("merge"), "set", "left_semi"), "right")
+    right = work.write_plain(right, "right")
+    work.drop("bands")
+    crossed = left.join(right.withColumnRenamed("band", "other"), "set")
+    tables = work.write_plain(crossed.select(F.xxhash64("band", "other").alias("key"), "set"), "tables")
+    work.drop("left")
+    work.drop("right")
 
     pivots = tables.groupBy("key").agg(F.min("set").alias("one"), F.count("*").alias("n")).where("n > 1").select("key", "one")
     pivots = work.write_plain(pivots, "pivots")
     near = tables.join(pivots, "key").where("set <> one").select("one", "set").distinct()
     groups = connected_components(near, work, "candidates")
+    work.drop("tables")
+    work.drop("pivots")
     parts = connected_components(_verified_links(chosen, classes, groups, size, percent, work), work, "linked")
 
     root = F.coalesce("component", "set").alias("root")
@@ -217,4 +236,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, id_c
     labels = work.write_plain(rooted.join(least, "root").select("set", "component_id"), "labels")
     found = sketches.select("id", "n_shingles", "set").join(labels, "set", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+    kept = F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
+    found = work.write_plain(found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), kept), "found")
+    work.release(keep=("found",))
+    return found
