@@ -23,9 +23,17 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    copies = minhash_dedup.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    """Keep one document of each group of near-duplicates, the one with the smallest id.
+
+    Of rows with equal ids and texts one stays, null ids included. Only documents that go or
+    whose id is repeated are looked up by id, so most texts aren't moved.
+    """
+    found = minhash_dedup.near_duplicates(docs).groupBy(F.col("doc_id").alias("__id"))
+    marks = found.agg(F.min("kept").alias("__kept"), F.count("*").alias("__rows")).where("not __kept or __rows > 1")
+    marked = docs.join(marks, docs["doc_id"].eqNullSafe(marks["__id"]), "left")
+    once = marked.where("__rows is null").select(*docs.columns)
+    repeated = marked.where("__kept and __rows > 1").select(*docs.columns)
+    return once.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
