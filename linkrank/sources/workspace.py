@@ -10,6 +10,7 @@ folders it created itself.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class Workspace:
         return f"{self.root}/{name}"
 
     def _table_name(self, name: str) -> str:
-        return f"linkrank_{self.token}_{name}"
+        return re.sub(r"\W", "_", f"linkrank_{self.token}_{name}")
 
     def write_bucketed(self, df: DataFrame, name: str, key: str) -> DataFrame:
         """Write ``df`` bucketed on ``key`` and return a scan that keeps that bucketing."""
