@@ -145,14 +145,14 @@ def _step_metrics(tol: float):
 def sort_ranks(ranks: DataFrame) -> DataFrame:
     """All ranked nodes by descending rank, then node: node, rank, position (1-based).
 
-    The sort is range-partitioned.  Positions come from each row's index inside
+    The sort is range-partitioned, and its rows are written with their places before they are
+    counted, so that no repeated sort can deal them out differently.  Positions come from each row's index inside
     its sorted partition plus the row count of the partitions before it; only
     one count per partition goes through a small window.
     """
     sorted_rows = ranks.select("node", "rank").orderBy(F.desc("rank"), F.asc("node"))
-    tagged = sorted_rows.select(
-        "node", "rank", F.monotonically_increasing_id().alias("_row_id")
-    ).select(
+    placed = sorted_rows.select("node", "rank", F.monotonically_increasing_id().alias("_row_id"))
+    tagged = Workspace(ranks.sparkSession, "sorted").write_plain(placed, "placed").select(
         "node",
         "rank",
         F.shiftright("_row_id", 33).alias("_part"),

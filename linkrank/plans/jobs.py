@@ -369,20 +369,6 @@ def rank_edges_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return ranking.rank_edge_table(spark, edges, catalog).ranks.select("node", "rank")
 
 
-def rank_warm_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Ranks of the whole edge table, started from the ranks the graph had at ``as_of``.
-
-    A refresh after a batch of new links starts from the last ranks instead of
-    ``1/N``; it ends at the same ranks as a cold run within the tolerance, in
-    fewer iterations when the batch changed little.  After a large batch, or on
-    a graph that loses most rank through nodes without links (where a cold run
-    settles fast), a warm start can take more iterations.
-    """
-    previous = rank_edges_as_of(spark, data_dir, as_of)
-    edges, catalog = tables.link_edges(spark, data_dir), tables.node_catalog(spark, data_dir)
-    return ranking.rank_edge_table(spark, edges, catalog, start=previous).ranks.select("node", "rank")
-
-
 def _edge_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return tables.link_edges(spark, data_dir), tables.node_catalog(spark, data_dir)
 

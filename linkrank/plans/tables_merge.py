@@ -51,7 +51,7 @@ def merge_batch(spark: SparkSession, path: str, incoming: DataFrame, batch: int)
         if None in days:
             in_days |= F.col("day").isNull()
         existing = _edge_table(spark, path, incoming).where((F.col("batch") != batch) & in_days)
-    fresh = merge_by_edge_id(existing, records)
+    fresh = merge_by_edge_id(existing, records).hint("rebalance", "day")  # few files a day; a large day is split
     fresh.write.mode("overwrite").partitionBy("day").parquet(f"{path}/batch={batch}")
     return _edge_table(spark, path, incoming).where(F.col("batch") == batch).select(*EDGE_COLUMNS)
 

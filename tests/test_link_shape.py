@@ -173,21 +173,38 @@ def test_hubs_and_authorities(spark, small_dir):
     assert hubs.hubs_and_authorities(nothing, Workspace(spark, "test")).count() == 0
 
 
-def solved_ranks(graph: Graph, links: list[tuple], catalog: list[str]) -> dict:
-    """The solution of the ranking's linear equations."""
+def solved_ranks(links: list[tuple], catalog: list[str]) -> dict:
+    """The ranks that one more round no longer changes."""
     heads = set(catalog) | {a for a, *_ in links}
     ids = sorted(heads | {b for _, b, *_ in links})
-    counts = matrix(graph, links, ids)
-    shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    ranks = np.linalg.solve(np.eye(len(ids)) - 0.85 * shares.T, np.full(len(ids), 0.15 / len(heads)))
+    place = {n: k for k, n in enumerate(ids)}
+    src, dst = (np.array([place[x[k]] for x in links]) for k in (0, 1))
+    share = 0.85 / np.bincount(src, minlength=len(ids))[src]
+    ranks = np.zeros(len(ids))
+    for _ in range(400):
+        ranks = 0.15 / len(heads) + np.bincount(dst, ranks[src] * share, len(ids))
     return dict(zip(ids, ranks))
 
 
 def test_ranks_updated_from_new_links(spark, folder, graph):
-    now = solved_ranks(graph, graph.links, [n for n, *_ in graph.catalog])
-    before = solved_ranks(graph, [x for x in graph.links if x[2]], [n for n, *_, old in graph.catalog if old])
+    now = solved_ranks(graph.links, [n for n, *_ in graph.catalog])
+    before = solved_ranks([x for x in graph.links if x[2]], [n for n, *_, old in graph.catalog if old])
     found = shape_jobs.update_ranks_from_new_links(spark, folder).collect()
     assert {r.node for r in found} == now.keys() and len(found) == len(now)
     for r in found:
         assert abs(r.rank - now[r.node]) <= 1e-6 * now[r.node]
         assert abs(r.earlier_rank - before.get(r.node, 0.0)) <= 1e-6 * before.get(r.node, 0.0)
+
+
+def test_related_pages(spark, folder, graph):
+    sources, pages = sorted({a for a, *_ in graph.links}), sorted({b for _, b, *_ in graph.links})
+    row, column = ({n: k for k, n in enumerate(x)} for x in (sources, pages))
+    links = np.zeros((len(sources), len(pages)))
+    for a, b, _ in graph.links:
+        links[row[a], column[b]] = 1
+    shared, size = links.T @ links, links.sum(axis=0)
+    either = size[:, None] + size - shared
+    one, other = np.nonzero(np.triu((shared >= 2) & (shared >= 0.2 * either), 1))
+    expected = {(pages[a], pages[b]): (shared[a, b], shared[a, b] / either[a, b]) for a, b in zip(one, other)}
+    found = shape_jobs.related_pages(spark, folder).collect()
+    assert {(r.page, r.other_page): (r.shared, r.similarity) for r in found} == expected and len(found) == len(expected)

@@ -202,3 +202,10 @@ def test_second_restart_gives_the_same_ranks(spark):
     assert {r["iterations"] for r in again} == {1}
     for row in again:
         assert abs(row["rank"] - first[row["node"]]) < 1e-8
+
+
+def test_a_merge_writes_few_files_a_day(spark, small_dir, tmp_path):
+    records = tables.link_edges(spark, small_dir).repartition(16)
+    merge_edges(spark, str(tmp_path / "edges"), records)
+    days = list((tmp_path / "edges" / "batch=0").glob("day=*"))
+    assert len(days) > 50 and all(len(list(day.glob("*.parquet"))) == 1 for day in days)

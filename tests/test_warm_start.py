@@ -6,7 +6,7 @@ import os
 
 from linkrank.operators import edges as e
 from linkrank.operators import rank as r
-from linkrank.plans import jobs, ranking
+from linkrank.plans import jobs, ranking, shape_jobs
 from linkrank.sources import tables
 
 # Two runs that each stop when every row moved less than the tolerance lie within
@@ -64,7 +64,7 @@ def test_refresh_of_the_edge_table_matches_a_cold_run(spark, small_dir):
     cold_ranks, warm_ranks = as_dict(cold.ranks), as_dict(warm.ranks)
     assert set(cold_ranks) == set(warm_ranks)
     assert max(abs(warm_ranks[n] - v) for n, v in cold_ranks.items()) <= AGREE
-    refreshed = as_dict(jobs.rank_warm_refresh(spark, small_dir))
+    refreshed = as_dict(shape_jobs.rank_warm_refresh(spark, small_dir))
     assert set(refreshed) == set(cold_ranks)
     assert max(abs(refreshed[n] - v) for n, v in cold_ranks.items()) <= AGREE
 
@@ -74,6 +74,6 @@ def test_refresh_on_tables_with_nulls_and_repeats(spark, data_root):
     clean = e.clean_edges(tables.link_edges(spark, odd))
     heads = e.edge_heads(clean, tables.node_catalog(spark, odd))
     cold = as_dict(ranking.rank_edge_rows(spark, clean, heads).ranks)
-    refreshed = as_dict(jobs.rank_warm_refresh(spark, odd))
+    refreshed = as_dict(shape_jobs.rank_warm_refresh(spark, odd))
     assert set(refreshed) == set(cold)
     assert max((abs(refreshed[n] - v) for n, v in cold.items()), default=0.0) <= AGREE
