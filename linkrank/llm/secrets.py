@@ -10,6 +10,7 @@ like a long run of hex digits, searches every document. Everything is a Spark ex
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -40,6 +41,9 @@ RULES = (
 #: More texts than this for one part of an expression count as any text.
 MOST_TEXTS = 64
 
+#: Pieces of a text that are cut from one stretch of it.
+CUT_TOGETHER = 256
+
 
 def _texts(part) -> set[str] | None:
     """All lower-cased texts that a parsed part of an expression matches, or None for too many."""
@@ -114,6 +118,22 @@ def candidates(index: DataFrame, trigrams: list[str], queries: dict[str, set[fro
     return held.select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), lambda x: use(x))[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each element merged with all before it: every step reaches twice as far back, so n elements take log n steps."""
+
+    def reach(so_far: Column, step: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(so_far, lambda x, at: F.when(at >= back, merge(x, F.get(so_far, at - back))).otherwise(x))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int"))
+    return F.aggregate(steps, values, reach)
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Where the rule matches, in code points: the texts between matches and the matches add up to the places."""
     pattern = F.lit(rule.pattern)
@@ -122,17 +142,16 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.char_length).alias("length"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.char_length).alias("value"),
     )
-    span = "struct<start: int, rank: int, end: int, kind: string>"
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
 
-    def add(so_far: Column, part: Column) -> Column:
-        start = so_far["at"] + part["before"]
-        end = start + F.coalesce(part["length"], F.lit(0))
-        found = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        more = F.when(part["value"] >= rule.least, F.array(found)).otherwise(F.array().cast(f"array<{span}>"))
-        return F.struct(end.alias("at"), F.concat(so_far["spans"], more).alias("spans"))
+    def place(part: Column, end: Column) -> Column:
+        span = F.struct((end - part["length"]).alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        return F.when(part["value"] >= rule.least, span)
 
-    return F.aggregate(parts, none, add, lambda x: x["spans"])
+    def places(found: Column) -> Column:
+        sizes = F.transform(found, lambda x: x["before"] + F.coalesce(x["length"], F.lit(0)))
+        return F.zip_with(found, _bound(sizes, lambda x: _running(x, lambda a, b: a + b)), place)
+
+    return F.array_compact(_bound(parts, places))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -160,17 +179,25 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_colum
     return joined.select(*columns, spans.alias("secrets"))
 
 
+def _pieces(text: Column, ranges: Column) -> Column:
+    """The text in each range. Ranges are cut from a stretch of text that holds some of them, as a place is found by counting from the start."""
+
+    def cut(some: Column) -> Column:
+        first, end = some[0]["from"], F.element_at(some, -1)["to"]
+        inside = lambda stretch: F.transform(some, lambda x: F.substring(stretch, x["from"] - first + 1, x["to"] - x["from"]))
+        return _bound(F.substring(text, first + 1, end - first), inside)
+
+    groups = F.sequence(F.lit(0), F.floor((F.size(ranges) - 1) / CUT_TOGETHER).cast("int"))
+    return F.flatten(F.transform(groups, lambda k: _bound(F.slice(ranges, k * CUT_TOGETHER + 1, CUT_TOGETHER), cut)))
+
+
 def mask_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[SECRET]", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with all their columns, and every secret in their texts replaced by ``mark``."""
     found = find_secrets(documents.withColumn("__text", F.col(text_column)), rules, id_column, "__text")
     text = F.col("__text")
-
-    def mask(so_far: Column, span: Column) -> Column:
-        kept = F.substring(text, so_far["at"] + 1, F.greatest(span["start"] - so_far["at"], F.lit(0)))
-        fresh = F.when(span["start"] >= so_far["at"], F.concat(kept, F.lit(mark))).otherwise(F.lit(""))
-        return F.struct(F.concat(so_far["text"], fresh).alias("text"), F.greatest(so_far["at"], span["end"]).alias("at"))
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    rest = lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.char_length(text)))
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, mask, rest)).otherwise(text)
+    ends = _bound(F.transform("secrets", lambda x: x["end"]), lambda x: _running(x, F.greatest))
+    starts = F.concat(F.transform("secrets", lambda x: x["start"]), F.array(F.char_length(text)))
+    between = lambda end, start: F.when(start >= end, F.struct(end.alias("from"), start.alias("to")))
+    kept = F.array_compact(F.zip_with(F.concat(F.array(F.lit(0)), ends), starts, between))
+    masked = F.when(F.size("secrets") > 0, F.array_join(_bound(kept, lambda x: _pieces(text, x)), mark)).otherwise(text)
     return found.select(*(masked.alias(c) if c == text_column else c for c in documents.columns if c in found.columns))

@@ -28,6 +28,8 @@ from linkrank.sources.workspace import Workspace
 DICTIONARY_BYTES = 16 << 10
 #: The first records of an archive, from which its dictionary is made.
 DICTIONARY_RECORDS = 300
+#: An archive of this size is closed, and another begun.
+ARCHIVE_BYTES = 64 << 20
 
 DICTIONARY_MAGIC = 0x184D2A5D
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
@@ -64,19 +66,26 @@ def _record(name: str, uri: str | None, refers_to: str | None, payload: bytes, d
     return "\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def _frames(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
-    compressor = None
+def _archives(batches: Iterator[pa.RecordBatch], date: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Whole archives, each begun by the dictionary's frame and ended once it holds ``most`` bytes."""
+    compressor, head, frames, size = None, [], [], 0
+    whole = lambda: pa.RecordBatch.from_arrays([pa.array([b"".join(head + frames)], pa.binary())], ["archive"])
     for batch in batches:
-        frames = []
         records = [_record(*(x.as_py() for x in row), date) for row in zip(*batch.columns)]
         if compressor is None and records:
             dictionary = _dictionary(records[:DICTIONARY_RECORDS])
             compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
             if dictionary:
                 data = dictionary.as_bytes()
-                frames.append(struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data)
-        frames += [compressor.compress(r) for r in records]
-        yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
+                head = [struct.pack("<II", DICTIONARY_MAGIC, len(data)) + data]
+        for record in records:
+            frames.append(compressor.compress(record))
+            size += len(frames[-1])
+            if size >= most:
+                yield whole()
+                frames, size = [], 0
+    if frames:
+        yield whole()
 
 
 def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
@@ -88,15 +97,16 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict | None:
 
 
 def write_archives(
-    pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", least: int = 0, date: str | None = None
+    pages: DataFrame, path: str, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html", least: int = 0, date: str | None = None, archive_bytes: int = ARCHIVE_BYTES
 ) -> None:
-    """Write a record for every page into archives under ``path``, one for each partition.
+    """Write a record for every page into archives under ``path``.
 
     Of pages whose payloads are equal and of ``least`` bytes or more, the one with the largest
     id is the response and the others revisit it; a null payload is empty. Record ids are
     ``urn:page:`` and the page's id, so repeated rows share one. Other columns are left out.
-    ``date`` is the capture time in the headers, by default the time of the call. An archive is
-    read back whole, so partitions should hold some hundred megabytes at most, as Spark's do.
+    ``date`` is the capture time in the headers, by default the time of the call. A partition's
+    archive ends with the record that brings it to ``archive_bytes``, and another begins: archives
+    are written and read back whole.
     """
     work = Workspace(pages.sparkSession, "warc")
     date = date or datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -108,8 +118,9 @@ def write_archives(
     name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
     revisited = F.when(F.col("id") != F.col("first"), name("first"))
     records = chosen.join(repeated, "digest", "left").select(F.coalesce(name("id"), F.lit("urn:page:")).alias("name"), "uri", revisited.alias("refers_to"), "payload")
-    frames = records.mapInArrow(lambda batches: _frames(batches, date), "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR.decode()).text(path)
+    archives = records.mapInArrow(lambda batches: _archives(batches, date, archive_bytes), "archive binary")
+    one_a_file = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
+    one_a_file.option("lineSep", SEPARATOR.decode()).text(path)
 
 
 def _read_frame(archive: memoryview, at: int, decompressor: zstandard.ZstdDecompressor) -> tuple[bytes | None, int]:
