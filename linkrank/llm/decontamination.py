@@ -1,8 +1,8 @@
 """Find passages of benchmark items in training documents, and take them out.
 
-The benchmark's word windows form a hash set that goes to every task; documents
-are scanned as they are read, without a shuffle.  A window whose hash is in the
-set is compared word by word before it counts.
+The hashes of the benchmark's word windows go to every task, with the benchmark's text;
+documents are scanned as they are read, without a shuffle.  A window whose hash is known
+is compared word by word before it counts.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 from linkrank.llm.text_arrays import ALPHANUMERIC, Words, blocks, returning_memory, text_buffers, windows, words
 
 WINDOW_WORDS = 10
-#: More benchmark text than this isn't broadcast; give such a benchmark in parts.
-BENCHMARK_BYTES = 256 << 20
+#: More benchmark text than this isn't collected, and larger passages aren't broadcast; give such a benchmark in parts.
+BENCHMARK_BYTES = 32 << 20
+PASSAGE_BYTES = 384 << 20
 
-_SLOTS = 20
 
-
-def _passage(data: np.ndarray, found: Words, first: int, size: int) -> bytes:
-    ranges = zip(found.start[first : first + size].tolist(), found.end[first : first + size].tolist())
+def _passage(data: np.ndarray, start: np.ndarray, end: np.ndarray, first: int, size: int) -> bytes:
+    ranges = zip(start[first : first + size].tolist(), end[first : first + size].tolist())
     return b" ".join(data[a:b].tobytes().lower() for a, b in ranges)
 
 
@@ -38,23 +37,75 @@ class Hits:
     items: list[set[str | None]]
 
 
+@dataclass
+class Windows:
+    """Distinct windows of one length, by hash: each one's first word, and its range in ``items``.
+
+    ``slots`` tells for the highest bits of a hash whether any window has them.
+    """
+
+    keys: np.ndarray
+    first: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
+    slots: np.ndarray
+    shift: np.uint64
+
+
 class Passages:
     """The windows of all benchmark items, by their length in words."""
 
     def __init__(self, items: list[tuple[str | None, str]], size: int = WINDOW_WORDS):
-        self.windows: dict[int, dict[int, dict[bytes, set[str | None]]]] = {}
-        for name, text in items:
-            data, bounds = text_buffers(pa.array([text], pa.string()))
-            found = words(data, bounds, ALPHANUMERIC)
-            length = min(size, len(found.hash))
-            if length:
-                for first, key in zip(*(x.tolist() for x in windows(found, length))):
-                    known = self.windows.setdefault(length, {}).setdefault(key, {})
-                    known.setdefault(_passage(data, found, first, length), set()).add(name)
-        self.slots = {}
-        for length, known in self.windows.items():
-            self.slots[length] = np.zeros(1 << _SLOTS, bool)
-            self.slots[length][np.array(list(known), np.uint64) >> np.uint64(64 - _SLOTS)] = True
+        self.names = list(dict.fromkeys(name for name, _ in items))
+        numbers = {name: k for k, name in enumerate(self.names)}
+        owners = np.array([numbers[name] for name, _ in items], np.int32)
+        self.data, bounds = text_buffers(pa.array([text for _, text in items], pa.large_string()))
+        starts, ends, total = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)], 0
+        parts: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        for low, high in blocks(bounds):
+            found = words(self.data[bounds[low] : bounds[high]], bounds[low : high + 1] - bounds[low], ALPHANUMERIC)
+            lengths = np.minimum(np.diff(found.bounds), size)
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                first, keys = windows(found, length)
+                row = np.searchsorted(found.bounds, first, "right") - 1
+                own = lengths[row] == length
+                parts.setdefault(length, []).append((keys[own], (first[own] + total).astype(np.int32), owners[low + row[own]]))
+            starts.append((found.start + bounds[low]).astype(np.int32))
+            ends.append((found.end + bounds[low]).astype(np.int32))
+            total += len(found.hash)
+        self.start, self.end = np.concatenate(starts), np.concatenate(ends)
+        self.windows = {length: self._distinct(length, *map(np.concatenate, zip(*found))) for length, found in parts.items()}
+
+    def _distinct(self, length: int, keys: np.ndarray, first: np.ndarray, items: np.ndarray) -> Windows:
+        """Group equal windows; different ones with one hash stay apart."""
+        order = np.argsort(keys, kind="stable")
+        keys, first, items = keys[order], first[order], items[order]
+        run = np.searchsorted(keys, keys)
+        variant, known = np.zeros(len(keys), np.int32), {}
+        for k in np.flatnonzero(run != np.arange(len(keys))).tolist():
+            head = int(run[k])
+            texts = known.setdefault(head, [_passage(self.data, self.start, self.end, int(first[head]), length)])
+            text = _passage(self.data, self.start, self.end, int(first[k]), length)
+            if text not in texts:
+                texts.append(text)
+            variant[k] = texts.index(text)
+        order = np.lexsort((items, variant, keys))
+        keys, first, items, variant = keys[order], first[order], items[order], variant[order]
+        fresh = np.append(True, (keys[1:] != keys[:-1]) | (variant[1:] != variant[:-1]))
+        kept = fresh | np.append(True, items[1:] != items[:-1])  # an item counts once for a window
+        bounds = np.append(np.flatnonzero(fresh[kept]), kept.sum()).astype(np.int32)
+        bits = (4 * len(keys)).bit_length()
+        slots, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+        slots[keys >> shift] = True
+        return Windows(keys[fresh], first[fresh], bounds, items[kept], slots, shift)
+
+    @property
+    def nbytes(self) -> int:
+        """Size of all arrays, which every task gets."""
+        arrays = [self.data, self.start, self.end]
+        for known in self.windows.values():
+            arrays += [known.keys, known.first, known.bounds, known.items, known.slots]
+        return sum(x.nbytes for x in arrays)
 
     def scan(self, data: np.ndarray, bounds: np.ndarray) -> Hits:
         """Mark every word inside an occurrence of a window."""
@@ -63,13 +114,17 @@ class Passages:
         items: list[set[str | None]] = [set() for _ in range(len(bounds) - 1)]
         for length, known in self.windows.items():
             first, keys = windows(found, length)
-            near = np.flatnonzero(self.slots[length][keys >> np.uint64(64 - _SLOTS)])
+            near = np.flatnonzero(known.slots[keys >> known.shift])
+            low, high = (np.searchsorted(known.keys, keys[near], side) for side in ("left", "right"))
+            near, low, high = near[low < high], low[low < high], high[low < high]
             text = np.searchsorted(found.bounds, first[near], "right") - 1
-            for start, key, row in zip(first[near].tolist(), keys[near].tolist(), text.tolist()):
-                if key in known and (names := known[key].get(_passage(data, found, start, length))):
-                    items[row] |= names
-                    change[start] += 1
-                    change[start + length] -= 1
+            for start, row, a, b in zip(first[near].tolist(), text.tolist(), low.tolist(), high.tolist()):
+                passage = _passage(data, found.start, found.end, start, length)
+                for k in range(a, b):
+                    if passage == _passage(self.data, self.start, self.end, int(known.first[k]), length):
+                        items[row].update(self.names[x] for x in known.items[known.bounds[k] : known.bounds[k + 1]].tolist())
+                        change[start] += 1
+                        change[start + length] -= 1
         return Hits(found, np.cumsum(change[:-1]) > 0, items)
 
 
@@ -78,13 +133,17 @@ def read_passages(benchmark: DataFrame, size: int = WINDOW_WORDS, id_column: str
 
     An item with fewer than ``size`` words is one window. Rows with a text but no id
     count like the others, as one item whose name is null. The texts come to the
-    driver, so their total size is checked first.
+    driver, so their total size is checked first; that of the windows is checked, too, as
+    every task gets them.
     """
     chosen = benchmark.select(F.col(id_column).cast("string"), F.col(text_column)).where(F.col(text_column).isNotNull())
     length = chosen.select(F.sum(F.octet_length(F.col(text_column)))).first()[0] or 0
     if length > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {length} bytes of text; at most {BENCHMARK_BYTES} are broadcast")
-    return Passages([(row[0], row[1]) for row in chosen.collect()], size)
+        raise ValueError(f"the benchmark holds {length} bytes of text; at most {BENCHMARK_BYTES} are searched at once")
+    passages = Passages([(row[0], row[1]) for row in chosen.collect()], size)
+    if passages.nbytes > PASSAGE_BYTES:
+        raise ValueError(f"the benchmark's windows take {passages.nbytes} bytes; at most {PASSAGE_BYTES} are broadcast")
+    return passages
 
 
 def _spans(data: np.ndarray, hits: Hits, low: int, high: int) -> list[tuple[int, int]]:
@@ -134,7 +193,8 @@ def find_passages(documents: DataFrame, passages: Passages, id_column: str = "do
 def remove_passages(documents: DataFrame, passages: Passages, text_column: str = "text", whole: bool = True) -> DataFrame:
     """The documents with all their columns, without those that hold a benchmark passage.
 
-    With ``whole=False`` they stay and only the passages are cut from their texts.
+    With ``whole=False`` they stay and only the passages are cut from their texts. Null and
+    empty texts hold none, ids aren't looked at, and repeated rows stay or go alike.
     """
     shared = documents.sparkSession.sparkContext.broadcast(passages)
     place = documents.columns.index(text_column)

@@ -149,3 +149,25 @@ def test_benchmark_passages(spark):
     cut = decontamination.remove_passages(frame, passages, whole=False).collect()
     assert len(cut) == len(documents)
     assert sorted((r.doc_id, len(words(r.text))) for r in cut) == sorted((k, n - hits) for k, n, hits, _ in expected)
+
+
+def test_benchmarks_that_are_too_large_are_refused(spark, monkeypatch):
+    draw = random.Random(5)
+    texts = [(str(k), " ".join(f"w{draw.randrange(9999)}" for _ in range(500))) for k in range(200)]
+    passages = decontamination.Passages(texts)
+    assert passages.nbytes < 12 * sum(len(t) for _, t in texts)
+    benchmark = spark.createDataFrame(texts, "item_id string, text string")
+    for limit in ("BENCHMARK_BYTES", "PASSAGE_BYTES"):
+        with monkeypatch.context() as patch, pytest.raises(ValueError, match="at most"):
+            patch.setattr(decontamination, limit, 1000)
+            decontamination.read_passages(benchmark)
+
+
+def test_windows_with_one_hash_stay_apart(monkeypatch):
+    same = lambda found, size: (windows(found, size)[0], windows(found, size)[1] * np.uint64(0) + np.uint64(7))
+    windows = decontamination.windows
+    monkeypatch.setattr(decontamination, "windows", same)
+    passages = decontamination.Passages([("a", "x y z"), ("b", "y z x y"), ("c", "q r")], size=2)
+    texts = [b"y z", b"x y", b"r q", b"q R"]
+    hits = passages.scan(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert hits.items == [{"a", "b"}, {"a", "b"}, set(), {"c"}]
