@@ -116,6 +116,21 @@ def test_near_duplicate_vectors(spark, monkeypatch, part):
     assert {k: (r.n_links, r.component_id, r.kept) for k, r in found.items()} == {k: (counts[k], root[k], root[k] == k) for k in root}
 
 
+def test_short_codes_part_unlike_vectors_and_keep_like_ones():
+    draw = np.random.default_rng(9)
+    one = draw.standard_normal((20_000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other = draw.standard_normal(one.shape)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    normals = draw.standard_normal((64, embedding_dedup.CODE_SIGNS))
+    limit = embedding_dedup.most_apart(embedding_dedup.CODE_SIGNS, 0.95)
+    for cosine, near in ((0.95, True), (0.5, False)):
+        turned = cosine * one + np.sqrt(1 - cosine**2) * other
+        differing = ((one @ normals > 0) != (turned @ normals > 0)).sum(axis=1)
+        assert ((differing <= limit) == near).mean() > (0.9999 if near else 0.99)
+
+
 def test_benchmark_passages(spark):
     draw = random.Random(4)
     vocabulary = ["Alpha", "beta", "gämma", "delta7", "EPS"]
