@@ -7,6 +7,7 @@ whatever the batch size; only a single text longer than a block makes a larger o
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,17 +24,27 @@ _FOLD = np.uint64(32)
 _WINDOW = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def return_memory() -> None:
+    """Give memory that Arrow, NumPy and Python have freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it, and keeps much without
+    if trim:
+        trim(0)
+
+
 def returning_memory(function: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
-    """The function over a task's batches, giving memory that Arrow no longer uses back after each.
+    """The function over a task's batches, giving memory that is no longer used back after each.
 
     Python workers wait for further tasks, and would otherwise keep it from the executor.
     """
 
     def run(batches: Batches) -> Batches:
+        return_memory()  # what the worker's last task left
         for batch in function(batches):
             yield batch
             del batch
-            pa.default_memory_pool().release_unused()
+            return_memory()
+        return_memory()
 
     return run
 
