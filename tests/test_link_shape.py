@@ -145,6 +145,17 @@ def test_farm_signs_of_rings(spark):
     assert {r.node: tuple(r)[1:] for r in found} == signs_of(plain)
 
 
+def test_core_numbers_tell_only_nodes_that_can_fall(spark):
+    """A hub with 50 leaves in a triangle: leaves have core number 1 whatever the hub's is."""
+    links = spark.createDataFrame([("hub", f"leaf{k}") for k in range(50)] + [("hub", "a"), ("a", "b"), ("b", "hub")], "src string, dst string")
+    work = Workspace(spark, "test")
+    nodes, pairs = neighbours.numbered_pairs(neighbours.neighbour_pairs(links), work)
+    cores = {r.node: r.core for r in neighbours.core_numbers(pairs, nodes, work).join(nodes, "no").collect()}
+    assert cores == {f"leaf{k}": 1 for k in range(50)} | {"hub": 2, "a": 2, "b": 2}
+    told = work.scan("links").join(nodes, "no").select("node").distinct().collect()
+    assert {r.node for r in told} == {"hub", "a", "b"}
+
+
 def matrix(graph: Graph, links: list[tuple], ids: list[str]) -> np.ndarray:
     """Number of links from row to column."""
     place = {n: k for k, n in enumerate(ids)}
