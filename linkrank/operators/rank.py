@@ -18,6 +18,10 @@ Writing the state also cuts the lineage, so the plan does not grow with the
 number of iterations and a lost executor re-reads a table instead of
 replaying the run.
 
+From the third iteration on, a source passes on only by how much its rank changed, and a
+target adds that to the rank it has. Ids that no cycle leads to stop changing after a few
+iterations; their links then carry nothing any more.
+
 Sources with very many links (at least ``hot_degree``) would make one bucket
 far larger than the rest.  Their links are kept apart, spread round-robin, and
 joined with a broadcast of just their ranks; there are at most
@@ -83,31 +87,37 @@ def pagerank_step(edges: DataFrame, state: DataFrame, n: int, damping: float = D
 
 
 def _apply_inbound(
-    state: DataFrame, shares: DataFrame, n: int, damping: float, carry: tuple[str, ...] = ()
+    state: DataFrame, shares: DataFrame, n: int, damping: float, carry: tuple[str, ...] = (), changes: bool = False
 ) -> DataFrame:
+    """Ranks after ``shares`` have arrived; with ``changes``, those are of rank changes and added to the old rank."""
     inbound = shares.groupBy("dst").agg(F.sum("share").alias("inbound"))
-    base = (1.0 - damping) / n
+    base = state.rank if changes else F.lit((1.0 - damping) / n)
     joined = state.join(inbound.hint("shuffle_hash"), state.node == inbound.dst, "left")
     return joined.select(
         state.node,
-        (F.lit(base) + F.lit(damping) * F.coalesce(inbound.inbound, F.lit(0.0))).alias("rank"),
+        (base + F.lit(damping) * F.coalesce(inbound.inbound, F.lit(0.0))).alias("rank"),
         state.rank.alias("prev_rank"),
         *[state[c] for c in carry],
     )
 
 
-def _two_steps(graph: RankGraph, state: DataFrame, n: int, damping: float) -> DataFrame:
+def _next_step(graph: RankGraph, state: DataFrame, n: int, damping: float, changes: bool, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One iteration; with ``changes``, from what the last one changed (``rank`` less ``prev_rank``)."""
+    sent = state.select("node", "rank")
+    if changes:
+        sent = state.where("rank <> prev_rank").select("node", (F.col("rank") - F.col("prev_rank")).alias("rank"))
+    return _apply_inbound(state, graph_shares(graph, sent), n, damping, carry, changes)
+
+
+def _two_steps(graph: RankGraph, state: DataFrame, n: int, damping: float, changes: bool = False) -> DataFrame:
     """Two iterations in one plan: node, rank (r_{k+2}), prev_rank (r_{k+1}), first_rank (r_k).
 
     The first step's output keeps the state's bucketing, so the second step
     joins it with the links without a shuffle; each step has its one shuffle
     on ``dst``.
     """
-    s0 = state.select("node", "rank")
-    one = _apply_inbound(s0, graph_shares(graph, s0), n, damping).select(
-        "node", "rank", F.col("prev_rank").alias("first_rank")
-    )
-    return _apply_inbound(one, graph_shares(graph, one.select("node", "rank")), n, damping, carry=("first_rank",))
+    one = _next_step(graph, state, n, damping, changes).withColumn("first_rank", F.col("prev_rank"))
+    return _next_step(graph, one, n, damping, changes, carry=("first_rank",))
 
 
 def _two_step_metrics(tol: float):
@@ -119,6 +129,7 @@ def _two_step_metrics(tol: float):
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.sum("prev_rank").alias("rank_sum_1"),
         F.sum("rank").alias("rank_sum_2"),
+        F.max(F.greatest(F.abs("rank"), F.abs("prev_rank"))).alias("largest"),
     )
 
 
@@ -378,17 +389,19 @@ def iterate_ranks(
             return n_conv == previous
         return k == max_iter
 
-    met = False
+    met, changes = False, False
     while (max_iter is None or k < max_iter) and not met:
         name = f"state_{k + 1}"
         if max_iter is None or max_iter - k >= 2:
             # Two iterations per written table halve the jobs and commits; the
             # middle ranks travel along so the run can still stop after the first.
             observation = Observation(f"rank_steps_{ws.token}_{k}")
-            observed = _two_steps(graph, state, n, damping).observe(observation, *_two_step_metrics(tol))
+            observed = _two_steps(graph, state, n, damping, changes).observe(observation, *_two_step_metrics(tol))
             new_state = ws.write_bucketed(observed, name, "node")
             m = observation.get
             n_rows = int(m.get("n_rows") or 0)
+            # Saved ranks may start far above any real one. What rounds off there would stay in sums of changes.
+            changes = (m.get("largest") or 0.0) <= 1.0
             trace.append((k + 1, int(m.get("n_converged_1") or 0), n_rows, float(m.get("rank_sum_1") or 0.0)))
             if rule_holds(k + 1, trace[-1][1], n_rows):
                 met = True
@@ -400,8 +413,7 @@ def iterate_ranks(
                 k += 2
         else:
             observation = Observation(f"rank_step_{ws.token}_{k}")
-            s0 = state.select("node", "rank")
-            step = _apply_inbound(s0, graph_shares(graph, s0), n, damping)
+            step = _next_step(graph, state, n, damping, changes)
             new_state = ws.write_bucketed(step.observe(observation, *_step_metrics(tol)), name, "node")
             m = observation.get
             trace.append((k + 1, int(m.get("n_converged") or 0), int(m.get("n_rows") or 0), float(m.get("rank_sum") or 0.0)))

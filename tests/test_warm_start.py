@@ -77,3 +77,37 @@ def test_refresh_on_tables_with_nulls_and_repeats(spark, data_root):
     refreshed = as_dict(shape_jobs.rank_warm_refresh(spark, odd))
     assert set(refreshed) == set(cold)
     assert max((abs(refreshed[n] - v) for n, v in cold.items()), default=0.0) <= AGREE
+
+
+def test_sources_that_no_longer_change_send_nothing(spark, monkeypatch):
+    """A chain settles link by link; only the ring behind it, with an uneven way back, goes on changing."""
+    pairs = [("A", "B"), ("B", "C"), ("C", "D"), ("D", "C"), ("D", "E"), ("E", "C")]
+    sent, shares = [], r.graph_shares
+
+    def counted(graph, state):
+        sent.append({row["node"] for row in state.collect()})
+        return shares(graph, state)
+
+    monkeypatch.setattr(r, "graph_shares", counted)
+    found = ranking.rank_edge_rows(spark, links_of(spark, pairs), heads_of(spark, "ABCDE"), stop="fixed", max_iter=9)
+    assert sent[0] == set("ABCDE") and sent[-1] == set("CDE")
+    assert_ranks(as_dict(found.ranks), pairs, dict.fromkeys("ABCDE", 0.2), 9)
+
+
+def test_saved_ranks_far_above_real_ones_leave_no_error(spark):
+    """Made-up saved ranks of up to 10^12."""
+    start = {"A": 1e12, "B": 3e7, "C": 0.1}
+    pairs = [("A", "B"), ("B", "C")]
+    heads = spark.createDataFrame(list(start.items()), "node string, rank double")
+    found = ranking.rank_edge_rows(spark, links_of(spark, pairs), heads.select("node"), stop="fixed", max_iter=8, start=heads)
+    assert_ranks(as_dict(found.ranks), pairs, start, 8)
+
+
+def assert_ranks(found, pairs, ranks, steps):
+    """``found`` are the ranks that so many steps over all links make of ``ranks``, which has all heads."""
+    n, nodes = len(ranks), {x for pair in pairs for x in pair}
+    links = {a: [b for s, b in pairs if s == a] for a in nodes}
+    for _ in range(steps):
+        ranks = {v: (1 - r.DAMPING) / n + r.DAMPING * sum(ranks.get(a, 0.0) / len(links[a]) for a, b in pairs if b == v) for v in nodes}
+    assert found.keys() == ranks.keys()
+    assert all(abs(found[v] - ranks[v]) <= 1e-13 for v in ranks)
