@@ -10,7 +10,7 @@ not sum to one.  Ids seen only as link targets are ranked from iteration 1 on,
 with an old rank of 0.
 
 Layout of one iteration.  Links are written once, bucketed on ``src``; the
-rank state is written every iteration, bucketed on ``node`` with the same
+rank state is written every few iterations, bucketed on ``node`` with the same
 bucket count.  The join of links with ranks therefore needs no shuffle, the
 per-target sums are partially aggregated before the one shuffle on ``dst``,
 and that shuffle lines up with the state's buckets for the final left join.
@@ -20,7 +20,9 @@ replaying the run.
 
 From the third iteration on, a source passes on only by how much its rank changed, and a
 target adds that to the rank it has. Ids that no cycle leads to stop changing after a few
-iterations; their links then carry nothing any more.
+iterations; their links then carry nothing any more. Sources that no link leads to stop
+after the first, so their links aren't read again. The ranks themselves are then only
+read and written once in several iterations.
 
 Sources with very many links (at least ``hot_degree``) would make one bucket
 far larger than the rest.  Their links are kept apart, spread round-robin, and
@@ -31,9 +33,9 @@ joined with a broadcast of just their ranks; there are at most
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.graph import dedupe_nodes, edge_list
@@ -43,6 +45,8 @@ DAMPING = 0.85
 TOLERANCE = 1e-8
 MAX_ITERATIONS = 200
 STOP_RULES = ("converged", "plateau", "fixed")
+#: Iterations between two written tables, once only changes are passed on.
+STEPS = 4
 
 # A source counts as hot when it has at least this many times the average
 # number of links per bucket (and at least MIN_HOT_DEGREE links).
@@ -86,50 +90,70 @@ def pagerank_step(edges: DataFrame, state: DataFrame, n: int, damping: float = D
     return _apply_inbound(state, shares, n, damping)
 
 
-def _apply_inbound(
-    state: DataFrame, shares: DataFrame, n: int, damping: float, carry: tuple[str, ...] = (), changes: bool = False
-) -> DataFrame:
-    """Ranks after ``shares`` have arrived; with ``changes``, those are of rank changes and added to the old rank."""
+def _apply_inbound(state: DataFrame, shares: DataFrame, n: int, damping: float, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Ranks after ``shares`` have arrived."""
     inbound = shares.groupBy("dst").agg(F.sum("share").alias("inbound"))
-    base = state.rank if changes else F.lit((1.0 - damping) / n)
     joined = state.join(inbound.hint("shuffle_hash"), state.node == inbound.dst, "left")
     return joined.select(
         state.node,
-        (base + F.lit(damping) * F.coalesce(inbound.inbound, F.lit(0.0))).alias("rank"),
+        (F.lit((1.0 - damping) / n) + F.lit(damping) * F.coalesce(inbound.inbound, F.lit(0.0))).alias("rank"),
         state.rank.alias("prev_rank"),
         *[state[c] for c in carry],
     )
 
 
-def _next_step(graph: RankGraph, state: DataFrame, n: int, damping: float, changes: bool, carry: tuple[str, ...] = ()) -> DataFrame:
-    """One iteration; with ``changes``, from what the last one changed (``rank`` less ``prev_rank``)."""
-    sent = state.select("node", "rank")
-    if changes:
-        sent = state.where("rank <> prev_rank").select("node", (F.col("rank") - F.col("prev_rank")).alias("rank"))
-    return _apply_inbound(state, graph_shares(graph, sent), n, damping, carry, changes)
-
-
-def _two_steps(graph: RankGraph, state: DataFrame, n: int, damping: float, changes: bool = False) -> DataFrame:
-    """Two iterations in one plan: node, rank (r_{k+2}), prev_rank (r_{k+1}), first_rank (r_k).
+def _next_ranks(graph: RankGraph, state: DataFrame, n: int, damping: float, steps: int) -> DataFrame:
+    """One or two iterations in one plan: node and the ranks ``rank_0`` (those of ``state``) to ``rank_<steps>``.
 
     The first step's output keeps the state's bucketing, so the second step
     joins it with the links without a shuffle; each step has its one shuffle
     on ``dst``.
     """
-    one = _next_step(graph, state, n, damping, changes).withColumn("first_rank", F.col("prev_rank"))
-    return _next_step(graph, one, n, damping, changes, carry=("first_rank",))
+    ranks, carry = state.select("node", "rank"), ()
+    for k in range(steps):
+        ranks = _apply_inbound(ranks, graph_shares(graph, ranks.select("node", "rank")), n, damping, carry)
+        carry = (*carry, f"rank_{k}")
+        ranks = ranks.withColumnRenamed("prev_rank", carry[-1])
+    return ranks.withColumnRenamed("rank", f"rank_{steps}")
+
 
+def _changed_ranks(graph: RankGraph, state: DataFrame, n: int, damping: float, steps: int) -> DataFrame:
+    """What ``_next_ranks`` returns, from what the last iteration changed (``rank`` less ``prev_rank``).
 
-def _two_step_metrics(tol: float):
-    first = F.abs(F.col("prev_rank") - F.col("first_rank")) < F.lit(tol)
-    second = F.abs(F.col("rank") - F.col("prev_rank")) < F.lit(tol)
+    A rank changes by what the changes of its sources send it, so a step needs the links and the
+    step before it, but not the ranks. The changes of all steps are added to the ranks at the
+    end. They lie in the state's buckets already, so nothing is shuffled for that. A change too
+    small for the last digit of the least rank isn't passed on.
+    """
+    least = (1.0 - damping) / n * 2.0**-54
+    sent = state.where("rank <> prev_rank").select("node", (F.col("rank") - F.col("prev_rank")).alias("rank"))
+    ranks = state.select("node", F.col("rank").alias("rank_0"))
+    for k in range(1, steps + 1):
+        # Without this condition here, the two joins below would each compute the changes.
+        shares = graph_shares(graph, sent).where("dst is not null")
+        change = shares.groupBy(F.col("dst").alias("node")).agg((F.lit(damping) * F.sum("share")).alias("rank"))
+        ranks = ranks.join(change.withColumnRenamed("rank", "change").hint("shuffle_hash"), "node", "left")
+        ranks = ranks.withColumn(f"rank_{k}", F.col(f"rank_{k - 1}") + F.coalesce("change", F.lit(0.0))).drop("change")
+        sent = change.where(F.abs("rank") > least)
+    return ranks
+
+
+def _fed_links(ws: Workspace, graph: RankGraph) -> RankGraph:
+    """The graph without the links of sources that no link leads to: their ranks never change after the first iteration."""
+    fed = graph_targets(graph).distinct().withColumnRenamed("dst", "fed")
+    edges = graph.edges.join(fed.hint("shuffle_hash"), F.col("src") == F.col("fed"), "left_semi")
+    return replace(graph, edges=ws.write_bucketed(edges, "fed_edges", "src"))
+
+
+def _steps_metrics(steps: int, tol: float):
+    """Settled rows and rank total of each of so many iterations, the row count and the largest rank."""
+    each = range(1, steps + 1)
+    moved = {k: F.abs(F.col(f"rank_{k}") - F.col(f"rank_{k - 1}")) for k in each}
     return (
-        F.count_if(first).cast("long").alias("n_converged_1"),
-        F.count_if(second).cast("long").alias("n_converged_2"),
+        *[F.count_if(moved[k] < F.lit(tol)).cast("long").alias(f"n_converged_{k}") for k in each],
+        *[F.sum(f"rank_{k}").alias(f"rank_sum_{k}") for k in each],
         F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.sum("prev_rank").alias("rank_sum_1"),
-        F.sum("rank").alias("rank_sum_2"),
-        F.max(F.greatest(F.abs("rank"), F.abs("prev_rank"))).alias("largest"),
+        F.max(F.greatest(*[F.abs(f"rank_{k}") for k in each], F.lit(0.0))).alias("largest"),
     )
 
 
@@ -260,7 +284,7 @@ def write_observed(
     df: DataFrame,
     name: str,
     metrics: list,
-    columns: tuple[str, ...] | None = None,
+    columns: tuple[str | Column, ...] | None = None,
     bucket_key: str | None = None,
 ) -> tuple[DataFrame, dict]:
     """Write ``df`` (only ``columns``, if given); return its scan and ``metrics`` taken during the write.
@@ -347,6 +371,12 @@ def graph_shares(graph: RankGraph, state: DataFrame) -> DataFrame:
     return shares.unionByName(hot_shares)
 
 
+def _write_ranks(ws: Workspace, ranks: DataFrame, name: str, steps: int, tol: float) -> tuple[DataFrame, dict]:
+    """Write the last two of the ranks ``rank_0`` to ``rank_<steps>``; what is told of each iteration is observed meanwhile."""
+    columns = ("node", F.col(f"rank_{steps}").alias("rank"), F.col(f"rank_{steps - 1}").alias("prev_rank"))
+    return write_observed(ws, ranks, name, [*_steps_metrics(steps, tol)], columns, bucket_key="node")
+
+
 def iterate_ranks(
     spark: SparkSession,
     graph: RankGraph,
@@ -378,52 +408,43 @@ def iterate_ranks(
     state_name = "state_0"
     state = ws.write_bucketed(state0.select("node", "rank").repartition(ws.buckets, "node"), state_name, "node")
     trace: list[tuple[int, int, int, float]] = []
-    k = 0
-    final_columns = ("node", "rank", "prev_rank")
 
-    def rule_holds(k: int, n_conv: int, n_rows: int) -> bool:
+    def rule_holds() -> bool:
         previous = trace[-2][1] if len(trace) > 1 else 0
         if stop == "converged":
-            return n_conv == n_rows
+            return trace[-1][1] == trace[-1][2]
         if stop == "plateau":
-            return n_conv == previous
-        return k == max_iter
-
-    met, changes = False, False
-    while (max_iter is None or k < max_iter) and not met:
-        name = f"state_{k + 1}"
-        if max_iter is None or max_iter - k >= 2:
-            # Two iterations per written table halve the jobs and commits; the
-            # middle ranks travel along so the run can still stop after the first.
-            observation = Observation(f"rank_steps_{ws.token}_{k}")
-            observed = _two_steps(graph, state, n, damping, changes).observe(observation, *_two_step_metrics(tol))
-            new_state = ws.write_bucketed(observed, name, "node")
-            m = observation.get
-            n_rows = int(m.get("n_rows") or 0)
-            # Saved ranks may start far above any real one. What rounds off there would stay in sums of changes.
-            changes = (m.get("largest") or 0.0) <= 1.0
-            trace.append((k + 1, int(m.get("n_converged_1") or 0), n_rows, float(m.get("rank_sum_1") or 0.0)))
-            if rule_holds(k + 1, trace[-1][1], n_rows):
-                met = True
-                final_columns = ("node", "prev_rank AS rank", "first_rank AS prev_rank")
-                k += 1
-            else:
-                trace.append((k + 2, int(m.get("n_converged_2") or 0), n_rows, float(m.get("rank_sum_2") or 0.0)))
-                met = rule_holds(k + 2, trace[-1][1], n_rows)
-                k += 2
-        else:
-            observation = Observation(f"rank_step_{ws.token}_{k}")
-            step = _next_step(graph, state, n, damping, changes)
-            new_state = ws.write_bucketed(step.observe(observation, *_step_metrics(tol)), name, "node")
-            m = observation.get
-            trace.append((k + 1, int(m.get("n_converged") or 0), int(m.get("n_rows") or 0), float(m.get("rank_sum") or 0.0)))
-            met = rule_holds(k + 1, trace[-1][1], trace[-1][2])
-            k += 1
-            final_columns = ("node", "rank", "prev_rank")
+            return trace[-1][1] == previous
+        return len(trace) == max_iter
+
+    met, changes, fed = False, False, None
+    while (max_iter is None or len(trace) < max_iter) and not met:
+        k = len(trace)
+        # Several iterations per written table save jobs and commits.
+        steps = STEPS if changes else 2
+        if max_iter is not None:
+            steps = min(steps, max_iter - k)
+        step, links = (_changed_ranks, fed or graph) if changes else (_next_ranks, graph)
+        name = f"state_{k + steps}"
+        new_state, m = _write_ranks(ws, step(links, state, n, damping, steps), name, steps, tol)
+        for i in range(1, steps + 1):
+            trace.append((k + i, int(m.get(f"n_converged_{i}") or 0), int(m.get("n_rows") or 0), float(m.get(f"rank_sum_{i}") or 0.0)))
+            met = rule_holds()
+            if met:
+                break
+        if len(trace) < k + steps:  # the run ends between two tables
+            ws.drop(name)
+            name = f"state_{len(trace)}"
+            steps = len(trace) - k
+            new_state, _ = _write_ranks(ws, step(links, state, n, damping, steps), name, steps, tol)
         ws.drop(state_name)
         state, state_name = new_state, name
+        # Saved ranks may start far above any real one. What rounds off there would stay in sums of changes.
+        changes = (m.get("largest") or 0.0) <= 1.0
+        if changes and not fed and not met and (max_iter is None or max_iter - len(trace) > STEPS):
+            fed = _fed_links(ws, graph)
     ws.release(keep=(state_name, *keep))
-    return RankResult(ws.scan(state_name).selectExpr(*final_columns), k, trace, met)
+    return RankResult(ws.scan(state_name).select("node", "rank", "prev_rank"), len(trace), trace, met)
 
 
 def warm_state(cold: DataFrame, previous: DataFrame) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from linkrank.operators import edges as e
 from linkrank.operators import rank as r
 from linkrank.plans import jobs, ranking, shape_jobs
 from linkrank.sources import tables
+from linkrank.sources.workspace import Workspace
 
 # Two runs that each stop when every row moved less than the tolerance lie within
 # tol * d / (1 - d) of the fixed point, hence within twice that of each other.
@@ -94,6 +97,29 @@ def test_sources_that_no_longer_change_send_nothing(spark, monkeypatch):
     assert_ranks(as_dict(found.ranks), pairs, dict.fromkeys("ABCDE", 0.2), 9)
 
 
+def test_long_runs_write_few_tables_and_leave_out_links_that_carry_nothing(spark, monkeypatch):
+    """No link leads to A and F, so their links carry changes only once; most ranks are written once in four iterations."""
+    pairs = [("A", "B"), ("B", "C"), ("C", "D"), ("D", "C"), ("D", "E"), ("E", "C"), ("F", "E"), ("F", "A1")]
+    graphs, shares, written, write = [], r.graph_shares, [], Workspace.write_bucketed
+
+    def seen(graph, state):
+        graphs.append(graph)
+        return shares(graph, state)
+
+    def counted(work, frame, name, key):
+        written.append(name)
+        return write(work, frame, name, key)
+
+    monkeypatch.setattr(r, "graph_shares", seen)
+    monkeypatch.setattr(Workspace, "write_bucketed", counted)
+    found = ranking.rank_edge_rows(spark, links_of(spark, pairs), heads_of(spark, "ABCDEF"), stop="fixed", max_iter=12)
+    assert_ranks(as_dict(found.ranks), pairs, dict.fromkeys("ABCDEF", 1 / 6), 12)
+    assert [name for name in written if name.startswith("state_")] == ["state_0", "state_2", "state_6", "state_10", "state_12"]
+    assert graphs[-1] is not graphs[0]
+    whole = r.RankGraph(links_of(spark, pairs).withColumn("out_degree", F.lit(1)), None, None, 8, 100)
+    assert {row["src"] for row in r._fed_links(Workspace(spark, "test"), whole).edges.collect()} == set("BCDE")
+
+
 def test_saved_ranks_far_above_real_ones_leave_no_error(spark):
     """Made-up saved ranks of up to 10^12."""
     start = {"A": 1e12, "B": 3e7, "C": 0.1}
