@@ -17,23 +17,31 @@ from linkrank.sources.workspace import Workspace
 SKETCH_BITS = 12
 
 
-def _settled_labels(links: DataFrame, state: DataFrame, work: Workspace, name: str) -> DataFrame:
-    """``state`` (no, ahead, back) after the least ``ahead`` went along links and the least ``back`` against them."""
-    state, moving, step = state, state, 0
+def _both_ways(links: DataFrame, work: Workspace, name: str) -> tuple[DataFrame, DataFrame]:
+    """``links`` between numbers written twice, once bucketed on ``src`` and once on ``dst``."""
+    return tuple(work.write_bucketed(links.repartition(work.buckets, end), f"{name}-by-{end}", end) for end in ("src", "dst"))
+
+
+def _settled_labels(links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """no, ahead and back of both ends of ``links``: the lowest number that leads there, and the lowest that it leads to."""
+    by_src, by_dst = _both_ways(links, work, name)
+    ends = links.select(F.explode(F.array("src", "dst")).alias("no")).distinct()
+    start = ends.select("no", F.col("no").alias("ahead"), F.col("no").alias("back"))
+    state, step = work.write_bucketed(start.repartition(work.buckets, "no"), f"{name}-0", "no"), 0
+    moving = state
     while True:
         step += 1
-        ahead = links.join(moving.select(F.col("no").alias("src"), "ahead"), "src")
-        back = links.join(moving.select(F.col("no").alias("dst"), "back"), "dst")
+        ahead = by_src.join(moving.select(F.col("no").alias("src"), "ahead").hint("shuffle_hash"), "src")
+        back = by_dst.join(moving.select(F.col("no").alias("dst"), "back").hint("shuffle_hash"), "dst")
         sent = ahead.select(F.col("dst").alias("no"), "ahead", F.lit(None).cast("long").alias("back"))
         sent = sent.union(back.select(F.col("src").alias("no"), F.lit(None).cast("long").alias("ahead"), "back"))
         sent = sent.groupBy("no").agg(F.min("ahead").alias("new_ahead"), F.min("back").alias("new_back"))
-        joined = state.select("no", "ahead", "back").join(sent, "no", "left")
+        joined = state.select("no", "ahead", "back").join(sent.hint("shuffle_hash"), "no", "left")
         ahead, back = F.least("ahead", "new_ahead"), F.least("back", "new_back")
         moved = (ahead < F.col("ahead")) | (back < F.col("back"))
         joined = joined.select("no", ahead.alias("ahead"), back.alias("back"), moved.alias("moved"))
-        state, seen = write_observed(work, joined, f"{name}-{step}", [F.count_if("moved").alias("moved")])
-        if step > 1:
-            work.drop(f"{name}-{step - 1}")
+        state, seen = write_observed(work, joined, f"{name}-{step}", [F.count_if("moved").alias("moved")], bucket_key="no")
+        work.drop(f"{name}-{step - 1}")
         if not seen["moved"]:
             return state.select("no", "ahead", "back")
         moving = state.where("moved")
@@ -51,8 +59,25 @@ def numbered_links(links: DataFrame, ids: DataFrame, work: Workspace) -> tuple[D
     return nodes, work.write_plain(numbered.select(F.col("from").alias("src"), F.col("to").alias("dst")), "numbered")
 
 
-def strong_groups(links: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """``no`` and ``root`` of every number in a group with others, and the labels of the first round.
+def _without_dead_ends(links: DataFrame, work: Workspace, name: str) -> DataFrame:
+    """``links`` without most of those that can't be part of a circle.
+
+    A number that no link leads to, or that leads nowhere, is a group of its own. Without its
+    links others become such numbers, so this is repeated while it drops a tenth of the links.
+    """
+    before, step = None, 0
+    while True:
+        step += 1
+        kept = links.join(links.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        kept = kept.join(links.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+        links, seen = write_observed(work, kept.select("src", "dst"), f"{name}-{step}", [F.count(F.lit(1)).alias("n")])
+        if not seen["n"] or (before and 10 * seen["n"] > 9 * before):
+            return links
+        before = seen["n"]
+
+
+def strong_groups(links: DataFrame, work: Workspace) -> DataFrame:
+    """``no`` and ``root`` of every number in a group with others; some that are alone are listed, too.
 
     A number's labels are the lowest one that leads to it and the lowest one it leads to. Where
     they are the same, that one and the number reach each other: a group is found. Members of
@@ -60,25 +85,37 @@ def strong_groups(links: DataFrame, work: Workspace) -> tuple[DataFrame, DataFra
     is labelled again until no link is left. As low numbers have many links, the first round
     finds the largest groups.
     """
-    first, found, step = None, [], 0
-    while not links.isEmpty():
+    groups, step = links.select(F.col("src").alias("no"), F.col("src").alias("root")).limit(0), 0
+    while True:
         step += 1
-        ends = links.select(F.explode(F.array("src", "dst")).alias("no")).distinct()
-        start = ends.select("no", F.col("no").alias("ahead"), F.col("no").alias("back"))
-        labels = _settled_labels(links, work.write_plain(start, f"start-{step}"), work, f"labels-{step}")
-        first = first or labels
-        found.append(labels.where("ahead = back").select("no", F.col("ahead").alias("root")))
+        links = _without_dead_ends(links, work, f"circles-{step}")
+        if links.isEmpty():
+            return groups
+        labels = _settled_labels(links, work, f"labels-{step}")
+        groups = groups.union(labels.where("ahead = back").select("no", F.col("ahead").alias("root")))
         rest = labels.where("ahead <> back")
         left = links.join(rest.select(F.col("no").alias("src"), "ahead", "back"), "src")
         left = left.join(rest.select(F.col("no").alias("dst"), F.col("ahead").alias("a"), F.col("back").alias("b")), "dst")
         links = work.write_plain(left.where("ahead = a and back = b").select("src", "dst"), f"links-{step}")
-    if first is None:
-        first = links.select(F.col("src").alias("no"), F.col("src").alias("ahead"), F.col("src").alias("back"))
-        found = [first.select("no", F.col("ahead").alias("root"))]
-    groups = found[0]
-    for more in found[1:]:
-        groups = groups.union(more)
-    return groups, first
+
+
+def _around(core: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """``no`` and ``side``: 'out' for each number that ``core`` (no) leads to, 'in' for each that leads to it, the core for both.
+
+    A step follows only the links of numbers reached in the one before it.
+    """
+    by_src, by_dst = _both_ways(links, work, "around")
+    fresh = work.write_plain(core.select("no", F.explode(F.array(F.lit("in"), F.lit("out"))).alias("side")), "reached/step=0")
+    step = 0
+    while True:
+        step += 1
+        ahead = by_src.join(fresh.where("side = 'out'").select(F.col("no").alias("src"), "side").hint("shuffle_hash"), "src")
+        back = by_dst.join(fresh.where("side = 'in'").select(F.col("no").alias("dst"), "side").hint("shuffle_hash"), "dst")
+        found = ahead.select(F.col("dst").alias("no"), "side").union(back.select(F.col("src").alias("no"), "side")).distinct()
+        found = found.join(work.scan("reached").select("no", "side"), ["no", "side"], "left_anti")
+        fresh, seen = write_observed(work, found, f"reached/step={step}", [F.count(F.lit(1)).alias("n")])
+        if not seen["n"]:
+            return work.scan("reached").select("no", "side")
 
 
 def link_regions(links: DataFrame, ids: DataFrame, work: Workspace) -> DataFrame:
@@ -89,18 +126,15 @@ def link_regions(links: DataFrame, ids: DataFrame, work: Workspace) -> DataFrame
     reached from it, anything else is ``other``.
     """
     nodes, numbered = numbered_links(links.where("src <> dst"), ids, work)
-    groups, first = strong_groups(numbered, work)
+    groups = strong_groups(numbered, work)
     rooted = work.write_plain(nodes.join(groups, "no", "left").select("node", "no", F.coalesce("root", "no").alias("root")), "rooted")
     sizes = rooted.groupBy("root").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     sizes = work.write_plain(sizes, "sizes")
     core = sizes.orderBy(F.desc("group_size"), "group_id").first()
     core_root = core["root"] if core else -1
-    if core_root != 0:  # else the first labels tell already who reaches number 0, and whom it reaches
-        start = rooted.select("no", F.when(F.col("root") == core_root, 0).otherwise(1).cast("long").alias("ahead"))
-        start = work.write_plain(start.withColumn("back", F.col("ahead")), "core-start")
-        first = _settled_labels(numbered, start, work, "core")
-    marked = rooted.join(sizes, "root").join(first, "no", "left")
-    region = F.when(F.col("root") == core_root, "core").when(F.col("back") == 0, "in").when(F.col("ahead") == 0, "out").otherwise("other")
+    sides = _around(rooted.where(F.col("root") == core_root), numbered, work)
+    marked = rooted.join(sizes, "root").join(sides.groupBy("no").agg(F.min("side").alias("side")), "no", "left")
+    region = F.when(F.col("root") == core_root, "core").otherwise(F.coalesce("side", F.lit("other")))
     return marked.select("node", "group_id", "group_size", region.alias("region"))
 
 

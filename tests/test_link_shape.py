@@ -92,6 +92,22 @@ def test_regions_of_rings_and_of_nothing(spark):
     assert sorted(map(tuple, found)) == [("a", "a", 1, "core"), ("b", "b", 1, "other")]
 
 
+def test_groups_are_sought_only_where_links_go_round(spark, monkeypatch):
+    """A ring of three with a way of two links into it and one out of it."""
+    labelled, labels = [], reach._settled_labels
+
+    def counted(links, *rest):
+        labelled.append(links.count())
+        return labels(links, *rest)
+
+    monkeypatch.setattr(reach, "_settled_labels", counted)
+    pairs = ["AB", "BC", "CD", "DE", "EC", "EF", "FG"]
+    links = spark.createDataFrame([tuple(pair) for pair in pairs], "src string, dst string")
+    found = reach.link_regions(links, graph_ids(links, links.selectExpr("src AS node")), Workspace(spark, "test")).collect()
+    assert {r.node: tuple(r)[1:] for r in found} == regions_of(Graph([(*pair, True) for pair in pairs]))
+    assert labelled == [3]
+
+
 def test_clicks(spark, folder, graph):
     host, seen = {}, {}
     for node, name, first, _ in graph.catalog:
