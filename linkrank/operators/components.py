@@ -15,7 +15,8 @@ def connected_components(links: DataFrame, work: Workspace, label: str = "compon
     don't matter, and a null links nothing. Large-star and small-star steps
     alternate: each hangs the neighbours of an id on the smallest of them. Both take
     minima with partial aggregation and write them before joining them back, so an id
-    with very many links is split over tasks. Every round is a table in ``work``; only the
+    with very many links is split over tasks. Only the minima, one for each id, are held in
+    memory then; the links pass by unsorted. Every round is a table in ``work``; only the
     last one, which the result reads, stays.
     """
     left, right = links.columns
@@ -28,13 +29,13 @@ def connected_components(links: DataFrame, work: Workspace, label: str = "compon
         both = both.union(edges.select("low", "high"))
         least = both.groupBy("id").agg(F.least(F.min("other"), F.col("id")).alias("least"))
         least = work.write_plain(least, f"{label}-{step}-large")
-        hung = both.where("other > id").join(least, "id").select(F.col("other").alias("high"), F.col("least").alias("low"))
+        hung = both.where("other > id").join(least.hint("shuffle_hash"), "id").select(F.col("other").alias("high"), F.col("least").alias("low"))
         edges = work.write_plain(hung.distinct(), f"{label}-{step}-hung")
         work.drop(f"{label}-{step}-large")
         work.drop(f"{label}-{step - 1}")
 
         least = work.write_plain(edges.groupBy("high").agg(F.min("low").alias("least")), f"{label}-{step}-small")
-        joined = edges.join(least, "high")
+        joined = edges.join(least.hint("shuffle_hash"), "high")
         hung = joined.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = work.write_plain(hung.union(least).distinct(), f"{label}-{step}")
         work.drop(f"{label}-{step}-small")

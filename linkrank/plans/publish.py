@@ -40,17 +40,23 @@ def graph_ids(links: DataFrame, catalog: DataFrame) -> DataFrame:
 def write_islands(edges: DataFrame, catalog: DataFrame, out: str) -> DataFrame:
     """The island of every id: node, island (its least id) and size.
 
-    Ids share an island if links in either direction join them. The sizes are written before
-    they are joined back, so that Spark can split the rows of a very large island.
+    Ids share an island if links in either direction join them. They are numbered in their
+    order first, so that the search holds and moves numbers, and an island's least number
+    is that of its least id. The one row of a very large island is looked up by its ids, which
+    are then neither sorted nor held.
     """
     work = Workspace(edges.sparkSession, "islands")
     try:
-        links = work.write_plain(clean_edges(edges).select("src", "dst"), "links")
-        found = connected_components(links, work).withColumnRenamed("id", "node")
-        labelled = graph_ids(links, catalog).join(found, "node", "left")
-        labelled = work.write_plain(labelled.select("node", F.coalesce("component", "node").alias("island")), "labelled")
-        sizes = work.write_plain(labelled.groupBy("island").agg(F.count(F.lit(1)).alias("size")), "sizes")
-        return _written(labelled.join(sizes, "island").select("node", "island", "size"), f"{out}/islands")
+        links = work.write_plain(trimmed(edges).where(has_endpoints()).select("src", "dst").distinct(), "links")
+        numbers = work.write_plain(number_ids(graph_ids(links, catalog), work), "numbers")
+        for end in ("src", "dst"):
+            links = links.join(numbers.select(F.col("node").alias(end), F.col("no").alias(f"{end}_no")).hint("shuffle_hash"), end)
+        found = connected_components(work.write_plain(links.select("src_no", "dst_no"), "numbered"), work)
+        labelled = numbers.join(found.withColumnRenamed("id", "no").hint("shuffle_hash"), "no", "left")
+        labelled = work.write_plain(labelled.select("node", F.coalesce("component", "no").alias("no")), "labelled")
+        sizes = labelled.groupBy("no").agg(F.count(F.lit(1)).alias("size"))
+        sizes = work.write_plain(numbers.withColumnRenamed("node", "island").join(sizes.hint("shuffle_hash"), "no"), "sizes")
+        return _written(labelled.join(sizes.hint("shuffle_hash"), "no").select("node", "island", "size"), f"{out}/islands")
     finally:
         work.release()
 

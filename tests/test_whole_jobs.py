@@ -198,6 +198,19 @@ def test_islands(spark, crawl, small_dir):
     assert len(rows) == len(expected)
 
 
+def test_islands_are_sought_with_numbers(spark, crawl, monkeypatch):
+    """The search gets numbers in place of ids, which take less memory."""
+    types, search = [], publish.connected_components
+
+    def seen(links, work):
+        types.extend(kind for _, kind in links.dtypes)
+        return search(links, work)
+
+    monkeypatch.setattr(publish, "connected_components", seen)
+    assert jobs.link_islands(spark, crawl).count() == 6
+    assert types == ["bigint", "bigint"]
+
+
 def test_a_refreshed_catalog_stays_and_reports_conflicts(spark, crawl):
     edges = spark.read.parquet(f"{crawl}/link_edges.parquet")
     catalog = spark.createDataFrame([("a", "Two.example", DAY), ("a", "one.example", DAY), ("b", "B.example", DAY), ("b", "b.example", DAY)], "node string, host string, first_seen timestamp")
