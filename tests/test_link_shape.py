@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from linkrank.operators import hubs, neighbours, reach
+from linkrank.operators import hubs, neighbours, reach, related
 from linkrank.plans import shape_jobs
 from linkrank.plans.publish import graph_ids
 from linkrank.sources.workspace import Workspace
@@ -235,3 +235,14 @@ def test_related_pages(spark, folder, graph):
     expected = {(pages[a], pages[b]): (shared[a, b], shared[a, b] / either[a, b]) for a, b in zip(one, other)}
     found = shape_jobs.related_pages(spark, folder).collect()
     assert {(r.page, r.other_page): (r.shared, r.similarity) for r in found} == expected and len(found) == len(expected)
+
+
+def test_pages_with_little_in_common_are_not_compared_in_full(spark):
+    """Made-up pages of 40 linking nodes: P and Q have one in common, which links nowhere else, Q and R ten, R and S all."""
+    starts = {"P": 0, "Q": 39, "R": 69, "S": 69}
+    pairs = [(f"n{k:03}", page) for page, start in starts.items() for k in range(start, start + 40)]
+    pairs += [(f"n{k:03}", f"only-{k}-{copy}") for k in range(109) if k != 39 for copy in range(3)]
+    links, work = spark.createDataFrame(pairs, "src string, dst string"), Workspace(spark, "test")
+    found = related.related_pages(links, work).collect()
+    assert [tuple(row) for row in found] == [("R", "S", 40, 1.0)]
+    assert ("P", "Q") not in {tuple(row) for row in work.scan("met").collect()}
