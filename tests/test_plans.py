@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as g
 from linkrank.operators import rank as r
+from linkrank.operators.explain import explain_ranks
 from linkrank.plans import jobs
 from linkrank.sources import tables
 from linkrank.sources.text import parse_adjacency
@@ -78,3 +81,15 @@ def test_line_count_includes_repeated_and_blank_lines(spark):
     assert sorted((row["node"], list(row["neighbors"])) for row in kept.collect()) == [
         ("", []), ("a", ["b", "c"]), ("b", ["c"]), ("c", []),
     ]
+
+
+def test_explaining_ranks_holds_no_row_for_every_link(spark, capsys):
+    """Links repeated on a line are counted there; grouping them would keep all links of a task in memory."""
+    kept = spark.createDataFrame([("a", ["b", "a", "b", "", "b"]), ("b", []), ("c", ["b"])], "node string, neighbors array<string>")
+    ranks = spark.createDataFrame([("a", 0.5, 1.0), ("b", 0.5, 1.0), ("c", 0.5, 1.0), ("", 0.5, 0.0)], "node string, rank double, prev_rank double")
+    hosts = spark.createDataFrame([("a", "x"), ("b", "x"), ("c", "y")], "node string, host string")
+    found = explain_ranks(ranks, kept, hosts, damping=1.0)
+    rows = {row["node"]: [round(value, 9) for value in row[2:]] for row in found.collect()}
+    assert rows == {"a": [0.2, 0.0, 1, 0.2], "b": [0.6, 1.0, 2, 1.0], "c": [0.0, 0.0, 0, 0.0], "": [0.0, 0.2, 1, 0.2]}
+    keys = re.findall(r"Aggregate\(keys=\[([^\]]*)\]", plan_of(found, capsys))
+    assert keys and max(len(key.split(", ")) for key in keys) == 2
